@@ -120,7 +120,7 @@ def _load_dimension_from_history(spark: SparkSession, folder: str, table: str) -
     wh = _warehouse(spark, "load-" + table.split("/")[-1])
     wh.create_missing()
     wh.replace(W.STAGING_ORDERS, _history_staged(feeds))
-    loads.load_dimensions(wh)
+    loads.load_dimension(wh, table)
     return wh.read(table)
 
 

@@ -79,20 +79,40 @@ def check_staged_orders(staged: DataFrame) -> None:
                         "staged order values out of the warehouse types")
 
 
+def new_dimension_rows(wh: W.Warehouse) -> dict[str, DataFrame]:
+    """Rows each dimension gains from the staged order lines, materialized and key-checked."""
+    staged = wh.read(W.STAGING_ORDERS)
+    rows = {
+        W.D_ITEM: materialize(dimensions.load_d_item(staged, wh.read(W.D_ITEM))),
+        W.D_CITY: materialize(dimensions.load_d_city(staged, wh.read(W.D_CITY))),
+        W.D_CUSTOMER: materialize(dimensions.load_d_customer(staged, wh.read(W.D_CUSTOMER))),
+    }
+    dimensions.assert_unique_key(rows[W.D_ITEM], "item_id", "d_item")
+    dimensions.assert_unique_key(rows[W.D_CUSTOMER], "customer_id", "d_customer")
+    return rows
+
+
+def load_dimension(wh: W.Warehouse, table: str) -> None:
+    """Append the unseen keys of one dimension; items and customers must stay unique."""
+    staged = wh.read(W.STAGING_ORDERS)
+    loaders = {W.D_ITEM: (dimensions.load_d_item, "item_id"),
+               W.D_CITY: (dimensions.load_d_city, None),
+               W.D_CUSTOMER: (dimensions.load_d_customer, "customer_id")}
+    load, key = loaders[table]
+    rows = materialize(load(staged, wh.read(table)))
+    if key:
+        dimensions.assert_unique_key(rows, key, table.split("/")[-1])
+    wh.append(table, rows)
+
+
 def load_dimensions(wh: W.Warehouse) -> None:
     """Append the unseen items, cities and customers of the staged order lines.
 
-    All three new-key sets are computed and checked before the first append.
+    All three new-key sets are computed and checked before the first append,
+    so a failing check leaves every dimension as it was.
     """
-    staged = wh.read(W.STAGING_ORDERS)
-    new_items = materialize(dimensions.load_d_item(staged, wh.read(W.D_ITEM)))
-    new_cities = materialize(dimensions.load_d_city(staged, wh.read(W.D_CITY)))
-    new_customers = materialize(dimensions.load_d_customer(staged, wh.read(W.D_CUSTOMER)))
-    dimensions.assert_unique_key(new_items, "item_id", "d_item")
-    dimensions.assert_unique_key(new_customers, "customer_id", "d_customer")
-    wh.append(W.D_ITEM, new_items)
-    wh.append(W.D_CITY, new_cities)
-    wh.append(W.D_CUSTOMER, new_customers)
+    for table, rows in new_dimension_rows(wh).items():
+        wh.append(table, rows)
 
 
 def upsert_facts(wh: W.Warehouse, new_facts: DataFrame) -> None:
