@@ -40,8 +40,11 @@ class LoadReport:
 
 
 def create_tables(wh: W.Warehouse, calendar_start, calendar_end) -> None:
-    """Create missing tables and, when the calendar is empty, fill it for the span given."""
-    wh.create_missing()
+    """Fill the calendar for the span given unless it holds rows already.
+
+    Other tables need no creation: a table never written reads as empty with
+    its declared schema, and the first write creates it.
+    """
     if wh.read(W.D_CALENDAR).limit(1).count() == 0:
         wh.replace(W.D_CALENDAR, build_d_calendar(wh.spark, calendar_start, calendar_end))
 
@@ -62,11 +65,11 @@ def stage(wh: W.Warehouse, feeds: Feeds, history: bool) -> LoadReport:
         activity = staging.stage_activity(feeds.activity)
         research = staging.stage_research(feeds.research)
         prices = staging.stage_prices(feeds.prices.limit(0))
+    counts = {}
     for table, rows in ((W.STAGING_ORDERS, orders), (W.STAGING_ACTIVITY, activity),
                         (W.STAGING_RESEARCH, research), (W.STAGING_PRICES, prices)):
         wh.replace(table, rows)
-    counts = {t: wh.read(t).count() for t in (W.STAGING_ORDERS, W.STAGING_ACTIVITY,
-                                               W.STAGING_RESEARCH, W.STAGING_PRICES)}
+        counts[table] = wh.read(table).count()
     return LoadReport(counts[W.STAGING_ORDERS], counts[W.STAGING_ACTIVITY],
                       counts[W.STAGING_RESEARCH], counts[W.STAGING_PRICES])
 
