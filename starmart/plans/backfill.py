@@ -100,16 +100,16 @@ def check_dimension_keys(frames: MartFrames) -> None:
     dimensions.assert_unique_key(frames.d_customer, "customer_id", "d_customer")
 
 
-def backfill(wh: W.Warehouse, feeds: Feeds, calendar_span, start=DEFAULT_START, end=DEFAULT_END,
-             policy: str = "error") -> None:
-    """Write the warehouse that the history load and each daily load of the range give.
-
-    Works on an empty warehouse or on one that already holds earlier loads of
-    the same feeds: dimensions only gain unseen keys, facts and retention are
-    upserts that keep existing ids. Staging is left holding the last day's batch.
+def load_range(wh: W.Warehouse, staged: DataFrame, start, end, policy: str = "error") -> None:
+    """Load staged lines of several loads at once into a warehouse that may hold earlier loads.
+
+    ``staged`` holds the history lines (``business_date`` NULL) and/or the
+    increments of business dates from ``start`` to ``end``. Dimensions only
+    gain unseen keys, taken from the earliest load holding them; facts are
+    upserted keeping existing ids; retention is recomputed for every retention
+    weekday in range from the facts the upsert leaves.
     """
-    loads.create_tables(wh, *calendar_span)
-    staged = materialize(staged_lines(feeds, start, end))
+    staged = materialize(staged)
     loads.check_staged_orders(staged)
     frames = marts_from_staged(staged, start, end, policy, with_ids=False)
     new_items = materialize(dimensions.new_keys(frames.d_item, wh.read(W.D_ITEM), "item_id"))
@@ -124,7 +124,19 @@ def backfill(wh: W.Warehouse, feeds: Feeds, calendar_span, start=DEFAULT_START,
     checks.require_none(checks.facts_missing_parents(latest, wh.read(W.D_ITEM), wh.read(W.D_CUSTOMER),
                                                      wh.read(W.D_CALENDAR)), "facts without a dimension row")
     loads.upsert_facts(wh, latest)
-    loads.upsert_retention(wh, materialize(tuesday_retention(latest, start, end)))
+    loads.upsert_retention(wh, materialize(tuesday_retention(wh.read(W.F_SALES), start, end)))
+
+
+def backfill(wh: W.Warehouse, feeds: Feeds, calendar_span, start=DEFAULT_START, end=DEFAULT_END,
+             policy: str = "error") -> None:
+    """Write the warehouse that the history load and each daily load of the range give.
+
+    Works on an empty warehouse or on one that already holds earlier loads of
+    the same feeds. Staging is left holding the last day's batch, as the last
+    daily load would leave it.
+    """
+    loads.create_tables(wh, *calendar_span)
+    load_range(wh, staged_lines(feeds, start, end), start, end, policy)
     loads.stage(wh, feeds.day(end), history=False)
 
 
