@@ -69,7 +69,7 @@ def to_facts(staged: DataFrame, policy: str = "error") -> DataFrame:
 
     ``policy='last'`` keeps the line with the greatest (date_time, uniq_id);
     ``policy='error'`` raises :class:`GrainCollisionError` before anything is
-    written when any grain has several lines (the reference's unique key). The
+    written when any grain has several lines (the fact table's unique grain). The
     pick is a partial aggregate, so a hot grain or customer is combined on the
     map side before the shuffle.
 

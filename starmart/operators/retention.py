@@ -1,6 +1,6 @@
 """Customer retention per item and week.
 
-The daily statement of the reference classifies the facts of one business
+The daily retention statement classifies the facts of one business
 date: a buyer is "new" when the fact's date is the buyer's first date among
 the rows considered (with one day of input, every buyer), "returning" when the
 buyer has exactly two facts that day over all items, and "refunded" when a
@@ -46,7 +46,7 @@ def _labelled(per_item: DataFrame, first_day: str, last_day: str, week_of: str)
 
 
 def daily_retention(facts: DataFrame) -> DataFrame:
-    """Retention rows of each fact date present in ``facts``, as the reference's mart computes them.
+    """Retention rows of each fact date present in ``facts``, as the daily retention statement computes them.
 
     ``facts`` holds one row per fact grain with ``fact_date``, ``item_id``,
     ``customer_id``, ``quantity`` and the signed ``payment_amount``; restrict
@@ -82,7 +82,7 @@ def segment_flags(facts: DataFrame) -> DataFrame:
 def weekly_retention(facts: DataFrame, week_monday) -> DataFrame:
     """True weekly retention per item for the ISO week starting ``week_monday``.
 
-    Not the reference's behaviour but the weekly slice its mart is named for:
+    An optional mode, the weekly slice the mart is named for:
     first purchases are taken over all of ``facts``, "returning" means two or
     more facts in the week over all items, and the whole week is aggregated.
     """

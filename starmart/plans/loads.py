@@ -23,7 +23,7 @@ from starmart.session import materialize
 from starmart.sources.tables import Feeds
 
 # Weekday number (Monday = 0) on which the daily load refreshes retention.
-# The reference calls its gate "is Monday" but tests for 1, which is Tuesday.
+# Weekday number 1 is Tuesday; the retention mart is refreshed on Tuesdays.
 RETENTION_WEEKDAY = 1
 
 
@@ -53,7 +53,7 @@ def stage(wh: W.Warehouse, feeds: Feeds, history: bool) -> LoadReport:
     """Replace the four staging tables with the batch of ``feeds``.
 
     For a history load all four feeds are staged; for a daily load the price
-    list is emptied and stays empty, as in the reference.
+    list is emptied and stays empty, since price lists only come with history reports.
     """
     if history:
         orders = staging.stage_order_history(feeds.order_history)
@@ -120,6 +120,7 @@ def load_dimensions(wh: W.Warehouse) -> None:
 
 def upsert_facts(wh: W.Warehouse, new_facts: DataFrame) -> None:
     """Upsert facts (grain-unique) into f_sales, rewriting only the days they touch."""
+    # One row per calendar day touched: bounded by the calendar, so it is broadcast.
     touched = new_facts.select("date_id").distinct()
     target = wh.read(W.F_SALES).join(F.broadcast(touched), "date_id", "left_semi")
     merged = materialize(merge.upsert(target, new_facts.select(*schemas.GRAIN, "quantity", "payment_amount"),
@@ -153,6 +154,7 @@ def load_facts(wh: W.Warehouse, policy: str = "error", ds=None) -> int:
 
 def upsert_retention(wh: W.Warehouse, rows: DataFrame) -> None:
     """Upsert retention rows on (period_name, period_id, item_id), replacing the six measures."""
+    # ISO week numbers: at most 53 rows.
     touched = rows.select("period_id").distinct()
     target = wh.read(W.F_RETENTION).join(F.broadcast(touched), "period_id", "left_semi")
     merged = materialize(merge.upsert(target, rows, schemas.RETENTION_KEY, schemas.RETENTION_MEASURES))

@@ -1,4 +1,4 @@
-"""Every job that has a reference statement returns the same rows at scale 0.01."""
+"""Every job that has a DuckDB statement returns the same rows at scale 0.01."""
 
 import pytest
 
