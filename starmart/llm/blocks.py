@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.arrow_rows import batches
-from starmart.session import materialize
+from starmart.llm.stored import stored
 
 PART_ROWS = 512
 
@@ -25,7 +25,7 @@ def units(rows: DataFrame, keys: list[str], member: str, part_rows: int = PART_R
     Adds ``unit`` (a hash of group and parts), ``part`` (0 or 1, the side) and
     ``alone`` (whether both sides are the same part).
     """
-    sizes = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
+    sizes = stored(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1))
     parts = F.ceil(F.col("_n") / part_rows).cast("int")
     own = F.pmod(F.xxhash64(member), F.col("_parts")).cast("int")
     met = (rows.join(sizes, keys).withColumn("_parts", parts).withColumn("_own", own)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import materialize
+from starmart.llm.stored import stored
 
 
 def _smallest(links: DataFrame) -> DataFrame:
     """Per node its smallest neighbour or itself. Stored, so that a join with a very common node can be split."""
-    return materialize(links.groupBy("a").agg(F.least("a", F.min("b")).alias("m")))
+    return stored(links.groupBy("a").agg(F.least("a", F.min("b")).alias("m")))
 
 
 def _state(links: DataFrame) -> tuple:
@@ -26,15 +26,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     every node with its smaller neighbours on the smallest of these; it ends
     when all nodes hang on the root of their component.
     """
-    links = materialize(links.where(F.col("a") != F.col("b"))
+    links = stored(links.where(F.col("a") != F.col("b"))
                         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before, now = None, _state(links)
     while now != before:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = materialize(both.join(_smallest(both), "a").where(F.col("b") > F.col("a"))
+        large = stored(both.join(_smallest(both), "a").where(F.col("b") > F.col("a"))
                             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
         small = large.join(_smallest(large), "a")
-        links = materialize(small.select("a", F.col("m").alias("b"))
+        links = stored(small.select("a", F.col("m").alias("b"))
                             .unionByName(small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")))
                             .distinct())
         before, now = now, _state(links)

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import materialize
+from starmart.llm.stored import stored
 
 SEGMENTS, SEGMENT_BITS = 4, 16
 CODE_BITS = SEGMENTS * SEGMENT_BITS
@@ -50,11 +50,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, key: str =
     rows = codes.select(F.col(key).alias("id"), F.col(code).alias("code")).dropna().distinct()
     # Of equal codes only the first k + 1 can ever be among the k nearest others.
     first = rows.withColumn("_n", F.row_number().over(Window.partitionBy("code").orderBy("id"))).where(F.col("_n") <= k + 1)
-    indexed = materialize(first.groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids")))
-    index = materialize(indexed.select("code", "ids", F.posexplode(
+    indexed = stored(first.groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids")))
+    index = stored(indexed.select("code", "ids", F.posexplode(
         F.array(*[_segment(F.col("code"), i) for i in range(SEGMENTS)])).alias("segment", "value")))
     # worst: distance of the k-th neighbour so far; farther codes need not be looked at.
-    open_ = materialize(queries.select(F.col(key).alias("query_id"), F.col(code).alias("query")).dropna().distinct()
+    open_ = stored(queries.select(F.col(key).alias("query_id"), F.col(code).alias("query")).dropna().distinct()
                         .withColumn("worst", F.lit(CODE_BITS)))
     best = spark.createDataFrame([], "query_id long, neighbour_id long, distance int")
     done = best
@@ -75,11 +75,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, key: str =
                  .select("query_id", F.explode("ids").alias("neighbour_id"), F.bit_count(apart).alias("distance"))
                  .where("neighbour_id != query_id"))
         nearest = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
-        best = materialize(best.unionByName(found).withColumn("rank", F.row_number().over(nearest))
+        best = stored(best.unionByName(found).withColumn("rank", F.row_number().over(nearest))
                            .where(F.col("rank") <= k))
         state = open_.drop("worst").join(best.groupBy("query_id").agg(
             F.when(F.count(F.lit(1)) == k, F.max("distance")).alias("worst")), "query_id", "left")
-        state = materialize(state.withColumn("worst", F.coalesce("worst", F.lit(CODE_BITS))))
+        state = stored(state.withColumn("worst", F.coalesce("worst", F.lit(CODE_BITS))))
         open_ = state.where(F.col("worst") >= SEGMENTS * (radius + 1))
         if radius == SEGMENT_BITS or open_.limit(1).count() == 0:
             return done.unionByName(best.drop("rank")).withColumn("rank", F.row_number().over(nearest)).select(

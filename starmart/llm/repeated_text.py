@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from starmart.llm.arrow_rows import batches
 from starmart.llm.byte_hash import substring_hashes
 from starmart.llm.suffix_runs import front_code, merge_runs, shared_prefix
-from starmart.session import materialize
+from starmart.llm.stored import stored
 
 # Groups up to this size compare each member with each other one.
 PAIRWISE = 16
@@ -190,14 +190,14 @@ def repeated_ranges(docs: DataFrame, span: int = 400, key: str = "doc_id", text:
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), text)
     same = Window.partitionBy("hash")
-    found = materialize(rows.mapInArrow(_anchor_rows(span), "doc long, place long, hash long")
+    found = stored(rows.mapInArrow(_anchor_rows(span), "doc long, place long, hash long")
                         .withColumn("_n", F.count(F.lit(1)).over(same)).withColumn("first", F.min("doc").over(same))
                         .where("_n > 1"))
     # Copies of a whole text are repeated all over; one of them stands for all against other texts.
     copies = found.where("place < 0")
     others = found.where("place >= 0").join(copies.where("first < doc").select("doc"), "doc", "left_anti")
     again = others.withColumn("_n", F.count(F.lit(1)).over(same)).where("_n > 1")
-    per_doc = materialize(again.groupBy("doc").agg(F.collect_list(F.struct("place", "hash")).alias("anchors")))
+    per_doc = stored(again.groupBy("doc").agg(F.collect_list(F.struct("place", "hash")).alias("anchors")))
     targets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (rows.join(per_doc, "doc").select("doc", text, "anchors")
             .mapInArrow(lambda source: batches(_runs(span, targets)(source), RUNS, 200), RUNS))
@@ -229,7 +229,7 @@ def remove_repeated(docs: DataFrame, span: int = 400, key: str = "doc_id", text:
     Columns called ``kept`` or ``removed`` are replaced.
     """
     others = [c for c in docs.columns if c not in ("kept", "removed")]
-    spans = materialize(repeated_ranges(docs, span, key, text).groupBy("doc").agg(
+    spans = stored(repeated_ranges(docs, span, key, text).groupBy("doc").agg(
         F.collect_set(F.struct("start", "stop")).alias("_ranges")).withColumnRenamed("doc", "_doc"))
     made = [T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(T.StructType(
         [T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])))]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import materialize
+from starmart.llm.stored import stored
 
 # JSON types of parameters and how the type of a parsed value starts.
 JSON_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL|FLOAT", "boolean": "BOOLEAN",
@@ -21,8 +21,8 @@ def _levels(calls: DataFrame) -> DataFrame:
 
     Calls that wait for each other in a circle, or for one that does, get no level.
     """
-    known = materialize(calls.select("conv_id", "call_id", F.lit(0).alias("level"))
-                        .join(waits := materialize(_waits(calls)), ["conv_id", "call_id"], "left_anti"))
+    known = stored(calls.select("conv_id", "call_id", F.lit(0).alias("level"))
+                        .join(waits := stored(_waits(calls)), ["conv_id", "call_id"], "left_anti"))
     level = 0
     fresh = known
     while fresh.limit(1).count():
@@ -30,9 +30,9 @@ def _levels(calls: DataFrame) -> DataFrame:
         ready = (waits.join(known.select("conv_id", F.col("call_id").alias("after"), "level"), ["conv_id", "after"], "left")
                  .groupBy("conv_id", "call_id").agg(F.count_if(F.col("level").isNull()).alias("open"),
                                                     F.max("level").alias("last")))
-        fresh = materialize(ready.where((F.col("open") == 0) & (F.col("last") == level - 1))
+        fresh = stored(ready.where((F.col("open") == 0) & (F.col("last") == level - 1))
                             .select("conv_id", "call_id", F.lit(level).alias("level")))
-        known = materialize(known.unionByName(fresh))
+        known = stored(known.unionByName(fresh))
     return known
 
 
@@ -73,7 +73,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
              .select("conv_id", "turn", "nth", F.col("call.id").alias("call_id"), "call.name", "call.arguments", "call.after")
              .where(F.col("call_id").isNotNull()))
     rest = F.struct("turn", "nth", "name", "arguments", "after")
-    calls = materialize(every.groupBy("conv_id", "call_id").agg(F.min(rest).alias("c")).select("conv_id", "call_id", "c.*"))
+    calls = stored(every.groupBy("conv_id", "call_id").agg(F.min(rest).alias("c")).select("conv_id", "call_id", "c.*"))
     results = (messages.where((F.col("role") == "tool") & F.col("tool_call_id").isNotNull())
                .groupBy("conv_id", F.col("tool_call_id").alias("call_id"))
                .agg(F.min(F.struct("turn", "text")).alias("r"))

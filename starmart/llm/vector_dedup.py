@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from starmart.llm.arrow_rows import batches
 from starmart.llm.blocks import over_units, units
 from starmart.llm.components import Groups, connected_components
-from starmart.session import materialize
+from starmart.llm.stored import stored
 
 # At cosine 0.95 (distance 0.316) a table finds a pair with probability 0.26, all tables 0.998.
 TABLES, PARTS, WIDTH, SEED = 20, 10, 2.0, 7
@@ -88,19 +88,19 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.95, key: str = "v
     usable = (F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
               & F.exists("v", lambda x: x != 0))
     rows = vectors.select(F.col(key).cast("long").alias("_key"), F.col(vector).cast("array<double>").alias("v"))
-    classes = materialize(rows.where(usable & F.col("_key").isNotNull()).groupBy("v")
+    classes = stored(rows.where(usable & F.col("_key").isNotNull()).groupBy("v")
                           .agg(F.min("_key").alias("rep"), F.count(F.lit(1)).alias("copies")))
-    hashed = materialize(classes.select("rep", "copies", "v")
+    hashed = stored(classes.select("rep", "copies", "v")
                          .mapInArrow(lambda source: batches(_hash(source), HASHED, 2_000), HASHED))
     # The keys lie one after another as 8 bytes each.
     spread = hashed.select("rep", F.posexplode(F.expr(
         f"transform(sequence(0, {TABLES - 1}), i -> substring(keys, i * 8 + 1, 8))")).alias("table", "bucket"))
-    met = materialize(units(spread, ["table", "bucket"], "rep"))
-    found = materialize(over_units(met.join(hashed, "rep").drop("bucket"), _compare(threshold), FOUND))
+    met = stored(units(spread, ["table", "bucket"], "rep"))
+    found = stored(over_units(met.join(hashed, "rep").drop("bucket"), _compare(threshold), FOUND))
     components = connected_components(found.where("other is not null").select(F.col("rep").alias("a"),
                                                                                F.col("other").alias("b")))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
-    per_class = materialize(classes.join(links, "rep", "left").join(components, F.col("rep") == F.col("node"), "left")
+    per_class = stored(classes.join(links, "rep", "left").join(components, F.col("rep") == F.col("node"), "left")
                             .select("v", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                                     F.coalesce("component_id", "rep").alias("component_id")))
     joined = rows.withColumn("v", F.when(usable & F.col("_key").isNotNull(), F.col("v"))).join(per_class, "v", "left")
