@@ -320,6 +320,18 @@ def research_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.research_daily_totals(reports.research_latest_cells(_feeds(spark, folder).research))
 
 
+def daily_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_load_report(_increments_staged(_feeds(spark, folder)))
+
+
+def monthly_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_cohorts(_marts(_feeds(spark, folder)).f_sales)
+
+
+def name_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.name_history(_all_staged(_feeds(spark, folder)))
+
+
 # ---- loads ---------------------------------------------------------------
 
 def _span(feeds: Feeds):

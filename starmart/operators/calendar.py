@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
-from starmart.session import broadcast_if_small
 
 CALENDAR_COLUMNS = ["date_id", "date_actual", "week_of_year", "year_actual",
                     "first_day_of_week", "last_day_of_week"]
@@ -57,11 +56,9 @@ def lookup_date_id(orders: DataFrame, calendar: DataFrame, ts: str = "date_time"
     """Left join each order line to the calendar row of its date, adding ``date_id``.
 
     A date with no calendar row keeps a NULL ``date_id``, which the not-null
-    check of the fact load reports. The calendar is broadcast after its size
-    is checked.
+    check of the fact load reports.
     """
-    cal = broadcast_if_small(calendar.select(F.col("date_actual").alias("_cal_date"),
-                                             F.col("date_id").alias("_cal_id")))
+    cal = calendar.select(F.col("date_actual").alias("_cal_date"), F.col("date_id").alias("_cal_id"))
     joined = orders.join(cal, C.order_date(ts) == F.col("_cal_date"), "left")
     return joined.drop("_cal_date").withColumnRenamed("_cal_id", "date_id")
 

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
-from starmart.session import broadcast_if_small
 
 ID_SHIFT = 2 ** 46
 ID_EPOCH = "1900-01-01"
@@ -61,8 +60,7 @@ def day_ordinal(date_id_col: str = "date_id"):
 def assign_fact_ids(merged: DataFrame, grain: list[str], buckets: int = ID_BUCKETS) -> DataFrame:
     """Give every row with a NULL ``id`` a new unique id; rows with an id keep it."""
     seq = F.col("id") - day_ordinal() * F.lit(ID_SHIFT)
-    bases = broadcast_if_small(merged.where(F.col("id").isNotNull())
-                               .groupBy("date_id").agg(F.max(seq).alias("_base")))
+    bases = merged.where(F.col("id").isNotNull()).groupBy("date_id").agg(F.max(seq).alias("_base"))
     known = merged.where(F.col("id").isNotNull())
     fresh = merged.where(F.col("id").isNull())
     bucket = F.pmod(F.xxhash64(*grain), F.lit(buckets))

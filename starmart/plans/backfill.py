@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.functions import columns as C
-from starmart.operators import checks, dimensions, facts, merge, retention, staging
+from starmart.operators import dimensions, facts, merge, retention, staging
 from starmart.operators.calendar import order_date_span
 from starmart.plans import loads
 from starmart.plans import warehouse as W
@@ -100,7 +100,8 @@ def check_dimension_keys(frames: MartFrames) -> None:
     dimensions.assert_unique_key(frames.d_customer, "customer_id", "d_customer")
 
 
-def load_range(wh: W.Warehouse, staged: DataFrame, start, end, policy: str = "error") -> None:
+def load_range(wh: W.Warehouse, staged: DataFrame, start, end, policy: str = "error",
+               calendar_span=None) -> None:
     """Load staged lines of several loads at once into a warehouse that may hold earlier loads.
 
     ``staged`` holds the history lines (``business_date`` NULL) and/or the
@@ -110,7 +111,7 @@ def load_range(wh: W.Warehouse, staged: DataFrame, start, end, policy: str = "er
     weekday in range from the facts the upsert leaves.
     """
     staged = materialize(staged)
-    loads.check_staged_orders(staged)
+    loads.check_staged_orders(staged, policy)
     frames = marts_from_staged(staged, start, end, policy, with_ids=False)
     new_items = materialize(dimensions.new_keys(frames.d_item, wh.read(W.D_ITEM), "item_id"))
     new_cities = materialize(dimensions.new_keys(frames.d_city, wh.read(W.D_CITY), "city_id"))
@@ -118,12 +119,8 @@ def load_range(wh: W.Warehouse, staged: DataFrame, start, end, policy: str = "er
     dimensions.assert_unique_key(new_items, "item_id", "d_item")
     dimensions.assert_unique_key(new_customers, "customer_id", "d_customer")
     latest = materialize(frames.f_sales)
-    wh.append(W.D_ITEM, new_items)
-    wh.append(W.D_CITY, new_cities)
-    wh.append(W.D_CUSTOMER, new_customers)
-    checks.require_none(checks.facts_missing_parents(latest, wh.read(W.D_ITEM), wh.read(W.D_CUSTOMER),
-                                                     wh.read(W.D_CALENDAR)), "facts without a dimension row")
-    loads.upsert_facts(wh, latest)
+    calendar = loads.new_calendar(wh, calendar_span) if calendar_span else None
+    loads.write_marts(wh, {W.D_ITEM: new_items, W.D_CITY: new_cities, W.D_CUSTOMER: new_customers}, latest, calendar)
     loads.upsert_retention(wh, materialize(tuesday_retention(wh.read(W.F_SALES), start, end)))
 
 
@@ -135,8 +132,7 @@ def backfill(wh: W.Warehouse, feeds: Feeds, calendar_span, start=DEFAULT_START,
     the same feeds. Staging is left holding the last day's batch, as the last
     daily load would leave it.
     """
-    loads.create_tables(wh, *calendar_span)
-    load_range(wh, staged_lines(feeds, start, end), start, end, policy)
+    load_range(wh, staged_lines(feeds, start, end), start, end, policy, calendar_span)
     loads.stage(wh, feeds.day(end), history=False)
 
 

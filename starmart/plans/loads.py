@@ -1,7 +1,7 @@
 """The warehouse loads: history load, daily load and their steps.
 
-Each step reads its inputs from the warehouse, checks them, and writes; a
-failed check stops the load before anything is written by that step. Every
+A load stages its batch, checks it together with the dimension rows and facts
+it gives, and only then writes to the marts; a failed check leaves them as they were. Every
 step is safe to repeat: dimensions append only unseen keys and facts and the
 retention mart are upserts, so re-running a load, or restarting one that
 stopped half way, leaves the same warehouse as one clean run.
@@ -39,14 +39,13 @@ class LoadReport:
     retention_ran: bool = False
 
 
-def create_tables(wh: W.Warehouse, calendar_start, calendar_end) -> None:
-    """Fill the calendar for the span given unless it holds rows already.
+def new_calendar(wh: W.Warehouse, span) -> DataFrame | None:
+    """Rows of the calendar for the span of dates given, or None if the warehouse has a calendar already.
 
     Other tables need no creation: a table never written reads as empty with
     its declared schema, and the first write creates it.
     """
-    if wh.read(W.D_CALENDAR).limit(1).count() == 0:
-        wh.replace(W.D_CALENDAR, build_d_calendar(wh.spark, calendar_start, calendar_end))
+    return build_d_calendar(wh.spark, *span) if wh.read(W.D_CALENDAR).limit(1).count() == 0 else None
 
 
 def stage(wh: W.Warehouse, feeds: Feeds, history: bool) -> LoadReport:
@@ -74,8 +73,12 @@ def stage(wh: W.Warehouse, feeds: Feeds, history: bool) -> LoadReport:
                       counts[W.STAGING_RESEARCH], counts[W.STAGING_PRICES])
 
 
-def check_staged_orders(staged: DataFrame) -> None:
+def check_staged_orders(staged: DataFrame, policy: str = "last") -> None:
+    """Stop the load on values the warehouse cannot hold; ``error`` also forbids an order id in two files of it."""
     ids = ["batch_id", "row_index"]
+    if policy == "error":
+        checks.require_none(checks.check_unique(staged, ["business_date", "uniq_id"]),
+                            "order ids staged from several files of one load")
     checks.require_none(checks.check_not_null(staged, checks.REQUIRED_ORDER_COLUMNS, ids),
                         "staged order lines with a NULL required value")
     checks.require_none(checks.check_domain(staged, ["batch_id", "uniq_id"]),
@@ -120,20 +123,18 @@ def load_dimensions(wh: W.Warehouse) -> None:
 
 def upsert_facts(wh: W.Warehouse, new_facts: DataFrame) -> None:
     """Upsert facts (grain-unique) into f_sales, rewriting only the days they touch."""
-    # One row per calendar day touched: bounded by the calendar, so it is broadcast.
-    touched = new_facts.select("date_id").distinct()
-    target = wh.read(W.F_SALES).join(F.broadcast(touched), "date_id", "left_semi")
+    # At most one value per calendar day; as literals they prune the partitions that are read.
+    touched = [r[0] for r in new_facts.select("date_id").distinct().collect()]
+    target = wh.read(W.F_SALES).where(F.col("date_id").isin(touched))
     merged = materialize(merge.upsert(target, new_facts.select(*schemas.GRAIN, "quantity", "payment_amount"),
                                       schemas.GRAIN, ["quantity", "payment_amount"]))
     wh.overwrite_partitions(W.F_SALES, merge.assign_fact_ids(merged, schemas.GRAIN))
 
 
-def load_facts(wh: W.Warehouse, policy: str = "error", ds=None) -> int:
-    """Turn staged order lines into facts and upsert them into f_sales.
+def new_facts_of(wh: W.Warehouse, policy: str = "error", ds=None) -> tuple[DataFrame, int]:
+    """Facts of the staged order lines, and how many lines were dated off ``ds``.
 
-    A history load (``ds`` None) uses every staged line; a daily load only the
-    lines dated ``ds``, and returns how many staged lines were dated off it.
-    Facts must have a calendar date, an item and a customer before any is written.
+    A history load (``ds`` None) uses every staged line, a daily load only those dated ``ds``.
     """
     staged = wh.read(W.STAGING_ORDERS)
     off_date = 0
@@ -141,15 +142,26 @@ def load_facts(wh: W.Warehouse, policy: str = "error", ds=None) -> int:
         d = F.lit(C.as_date(ds))
         off_date = staged.where(C.order_date() != d).count()
         staged = staged.where(C.order_date() == d).withColumn("business_date", d)
-    new_facts = materialize(facts.to_facts(staged, policy))
+    rows = materialize(facts.to_facts(staged, policy))
     checks.require_none(
-        checks.check_not_null(new_facts, ["date_id", "item_id", "customer_id", "city_id"], schemas.GRAIN),
+        checks.check_not_null(rows, ["date_id", "item_id", "customer_id", "city_id"], schemas.GRAIN),
         "facts with a NULL key")
-    missing = checks.facts_missing_parents(new_facts, wh.read(W.D_ITEM), wh.read(W.D_CUSTOMER),
-                                           wh.read(W.D_CALENDAR))
+    return rows, off_date
+
+
+def write_marts(wh: W.Warehouse, new_dimensions: dict[str, DataFrame], new_facts: DataFrame,
+                calendar: DataFrame | None = None) -> None:
+    """Write a load's calendar, dimension rows and facts once every fact has a date, an item and a customer."""
+    after = {t: wh.read(t).unionByName(rows) for t, rows in new_dimensions.items()}
+    missing = checks.facts_missing_parents(new_facts, after.get(W.D_ITEM, wh.read(W.D_ITEM)),
+                                           after.get(W.D_CUSTOMER, wh.read(W.D_CUSTOMER)),
+                                           wh.read(W.D_CALENDAR) if calendar is None else calendar)
     checks.require_none(missing, "facts without a dimension row")
+    if calendar is not None:
+        wh.replace(W.D_CALENDAR, calendar)
+    for table, rows in new_dimensions.items():
+        wh.append(table, rows)
     upsert_facts(wh, new_facts)
-    return off_date
 
 
 def upsert_retention(wh: W.Warehouse, rows: DataFrame) -> None:
@@ -177,28 +189,27 @@ def load_retention(wh: W.Warehouse, ds) -> None:
 
 def history_load(wh: W.Warehouse, feeds: Feeds, calendar_span, policy: str = "error") -> LoadReport:
     """Stage all history reports, add new dimension keys and upsert every line as a fact."""
-    create_tables(wh, *calendar_span)
     report = stage(wh, feeds, history=True)
-    staged = materialize(wh.read(W.STAGING_ORDERS))
-    check_staged_orders(staged)
-    load_dimensions(wh)
-    load_facts(wh, policy)
+    check_staged_orders(wh.read(W.STAGING_ORDERS), policy)
+    new_facts, _ = new_facts_of(wh, policy)
+    write_marts(wh, new_dimension_rows(wh), new_facts, new_calendar(wh, calendar_span))
     return report
 
 
-def stage_daily(wh: W.Warehouse, feeds: Feeds, ds) -> LoadReport:
+def stage_daily(wh: W.Warehouse, feeds: Feeds, ds, policy: str = "last") -> LoadReport:
     """First step of a daily load: stage the day's increments and check them."""
     report = stage(wh, feeds.day(ds), history=False)
-    check_staged_orders(materialize(wh.read(W.STAGING_ORDERS)))
+    check_staged_orders(wh.read(W.STAGING_ORDERS), policy)
     return report
 
 
 def daily_load(wh: W.Warehouse, feeds: Feeds, ds, policy: str = "error",
                retention_weekday: int = RETENTION_WEEKDAY) -> LoadReport:
     """Load business date ``ds``: stage, dimensions, facts dated ``ds``, and retention on its weekday."""
-    report = stage_daily(wh, feeds, ds)
-    load_dimensions(wh)
-    report.off_date_lines = load_facts(wh, policy, ds)
+    report = stage_daily(wh, feeds, ds, policy)
+    new_dimensions = new_dimension_rows(wh)
+    new_facts, report.off_date_lines = new_facts_of(wh, policy, ds)
+    write_marts(wh, new_dimensions, new_facts)
     if C.as_date(ds).weekday() == retention_weekday:
         load_retention(wh, ds)
         report.retention_ran = True

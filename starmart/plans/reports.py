@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
-from starmart.session import broadcast_if_small
 
-# Accuracy of the approximate aggregates: 1% relative error of distinct counts,
-# and quantile ranks within n/1000 of the exact rank.
-DISTINCT_RSD = 0.01
+# Accuracy of the approximate aggregates: sketches of 2**13 registers at most, about 1%
+# relative error of distinct counts, and quantile ranks within n/1000 of the exact rank.
+DISTINCT_LOG_REGISTERS = 13
 QUANTILE_ACCURACY = 1000
 
 
@@ -74,7 +73,7 @@ def bulk_buyer_share(f_sales: DataFrame) -> DataFrame:
 
 def daily_sales_by_city(f_sales: DataFrame, d_city: DataFrame) -> DataFrame:
     """Net sales per fact date and city, named from the city dimension (smallest name if two)."""
-    names = broadcast_if_small(d_city.groupBy("city_id").agg(F.min("city_name").alias("city_name")))
+    names = d_city.groupBy("city_id").agg(F.min("city_name").alias("city_name"))
     per = (_fact_date(f_sales).groupBy(F.col("fact_date").alias("order_date"), "city_id")
            .agg(F.count(F.lit(1)).alias("facts"),
                 F.sum("payment_amount").cast("decimal(20,2)").alias("net_amount"),
@@ -83,10 +82,13 @@ def daily_sales_by_city(f_sales: DataFrame, d_city: DataFrame) -> DataFrame:
                                                       "net_amount", "customers")
 
 
-def approx_weekly_customers(f_sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct buyers per item and ISO week (HyperLogLog++)."""
+def approx_weekly_customers(f_sales: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
+    """Approximate distinct buyers per item and ISO week.
+
+    The sketches grow with the number of buyers, so the many small groups stay small.
+    """
     return (_fact_date(f_sales).groupBy("item_id", C.week_start("fact_date").alias("week_start"))
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("customers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_registers)).alias("customers_estimate")))
 
 
 def approx_amount_quantiles(staged: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -173,3 +175,57 @@ def research_daily_totals(latest_cells: DataFrame) -> DataFrame:
             .agg(F.sum("sales_qty").alias("sales_qty"),
                  F.sum("sales_amt").cast("decimal(30,2)").alias("sales_amt"),
                  F.count_distinct("category_id").alias("categories")))
+
+
+def daily_load_report(staged_increments: DataFrame) -> DataFrame:
+    """What each daily load logs: staged lines, lines dated off its date, and rows it writes to f_sales."""
+    on_date = F.to_date("date_time") == F.col("business_date")
+    per_grain = (staged_increments.groupBy("business_date", on_date.alias("on_date"), "item_id", "customer_id", "city_id")
+                 .agg(F.count(F.lit(1)).alias("lines")))
+    return (per_grain.groupBy("business_date")
+            .agg(F.sum("lines").alias("staged_lines"),
+                 F.coalesce(F.sum(F.when(~F.col("on_date"), F.col("lines"))), F.lit(0)).alias("off_date_lines"),
+                 F.count_if("on_date").alias("fact_lines")))
+
+
+def monthly_cohorts(f_sales: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase, followed month by month to the latest month sold.
+
+    Facts are reduced to one row per customer and month before anything is joined, so a bulk buyer costs little.
+    """
+    per_month = (_fact_date(f_sales).groupBy("customer_id", F.trunc("fact_date", "month").alias("month"))
+                 .agg(F.sum("payment_amount").alias("amount")))
+    first = per_month.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    months = F.months_between("month", "cohort_month").cast("int")
+    active = (per_month.join(first, "customer_id").groupBy("cohort_month", months.alias("month_number"))
+              .agg(F.count(F.lit(1)).alias("active"), F.sum("amount").cast("decimal(20,2)").alias("net_amount")))
+    last = per_month.agg(F.max("month").alias("last"))
+    # One row per month sold and one in all: the grid has a row for each pair of months.
+    grid = (first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers")).join(F.broadcast(last))
+            .select("cohort_month", "cohort_customers", F.explode(F.sequence(
+                F.lit(0), F.months_between("last", "cohort_month").cast("int"))).alias("month_number")))
+    n = F.coalesce("active", F.lit(0))
+    return grid.join(active, ["cohort_month", "month_number"], "left").select(
+        "cohort_month", "month_number", "cohort_customers", n.alias("active_customers"),
+        (n / F.col("cohort_customers")).alias("active_share"), "net_amount")
+
+
+def name_history(staged: DataFrame) -> DataFrame:
+    """Every name that items, cities and customers had, with the loads from which and until which it held.
+
+    A load's name of a key is that of its latest line; loads without the key change nothing.
+    """
+    entity = lambda kind, key, name, last: F.struct(F.lit(kind).alias("entity"), F.col(key).cast("int").alias("key_id"),
+                                                    F.col(name).alias("name"), last.alias("last_name"))
+    none = F.lit(None).cast("string")
+    lines = staged.select("business_date", F.struct("date_time", "uniq_id", "batch_id").alias("at"), F.explode(F.array(
+        entity("item", "item_id", "item_name", none), entity("city", "city_id", "city_name", none),
+        entity("customer", "customer_id", "first_name", F.col("last_name")))).alias("e")).select("business_date", "at", "e.*")
+    named = (lines.groupBy("entity", "key_id", "business_date")
+             .agg(F.max_by(F.struct("name", "last_name"), "at").alias("n")))
+    # At most one row per key and load reaches the windows.
+    key = Window.partitionBy("entity", "key_id").orderBy(F.col("business_date").asc_nulls_first())
+    changed = (named.withColumn("before", F.lag("n").over(key)).withColumn("nth", F.row_number().over(key))
+               .where((F.col("nth") == 1) | ~F.col("n").eqNullSafe(F.col("before"))))
+    return changed.select("entity", "key_id", "n.name", "n.last_name", F.col("business_date").alias("valid_from"),
+                          F.lead("business_date").over(key).alias("valid_to"))

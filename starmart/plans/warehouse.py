@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from starmart import schemas
+from starmart.session import read_or_empty
 
 STAGING_ORDERS = "staging/user_order_log"
 STAGING_ACTIVITY = "staging/user_activity_log"
@@ -65,11 +66,7 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The table's rows in its declared column order; a table never written reads empty."""
         schema, _ = TABLES[table]
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.select(*schemas.names(schema))
+        return read_or_empty(self.spark, self.path(table), schema).select(*schemas.names(schema))
 
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
         schema, _ = TABLES[table]
@@ -107,7 +104,9 @@ class Warehouse:
         for table, (schema, parts) in TABLES.items():
             try:
                 self.spark.read.schema(schema).parquet(self.path(table))
-            except AnalysisException:
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 w = self.spark.createDataFrame([], schema).write.mode("overwrite")
                 if parts:
                     w = w.partitionBy(*parts)

@@ -1,17 +1,13 @@
-"""Session helpers: a shared scratch folder and size-checked broadcasts."""
+"""Session helpers: a shared scratch folder and tables that may not exist yet."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may have to be broadcast to every executor.
-# Calendars (one row per day) and per-date summaries stay far below it.
-BROADCAST_MAX_ROWS = 1_000_000
-
+from pyspark.sql import types as T
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -48,10 +44,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; larger sides are shuffled."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, empty if it was never written; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def builder(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession.Builder:

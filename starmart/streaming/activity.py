@@ -1,9 +1,9 @@
 """Hourly site activity counts from the activity stream, late rows included.
 
 Exact distinct customers cannot be kept by a streaming aggregation, so each
-micro-batch is staged and the hours it touches are recomputed from the staged
-rows of those hours and upserted into the result table. A late row, days
-behind, simply touches an old hour again.
+micro-batch is staged and the days it touches are counted again from the staged
+rows and replaced in the result table. A late row, days
+behind, simply touches an old day again.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators import merge
+from starmart.operators.staging import stage_activity
+from starmart.session import materialize, read_or_empty
 from starmart.streaming.orders import StreamPaths
-from starmart.streaming.staging import file_stream, read_table_or_empty, run_to_end, stage_micro_batch
+from starmart.streaming.staging import file_stream, run_to_end, stage_micro_batch
 
 HOURLY = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
@@ -28,25 +29,32 @@ HOURLY = T.StructType([
 def hourly_counts(staged: DataFrame) -> DataFrame:
     """Events and distinct non-NULL customers per hour and action (NULL action its own group)."""
     rows = staged.where(F.col("date_time").isNotNull())
-    hour = F.date_trunc("hour", "date_time").cast("timestamp_ntz")
+    # Built from its parts, so the session's time zone has no say.
+    t = F.col("date_time")
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.day(t), F.hour(t), F.lit(0), F.lit(0))
     return (rows.groupBy(hour.alias("window_start"), "action_id")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("customer_id").alias("customers"))
             .withColumn("activity_date", F.to_date("window_start")))
 
 
-def refresh_hours(spark: SparkSession, batch: DataFrame, paths: StreamPaths, schema: T.StructType,
-                  result: str) -> None:
-    """Recompute the days a micro-batch touches and replace them in the result table."""
-    days = [r[0] for r in batch.where(F.col("date_time").isNotNull())
-            .select(F.to_date("date_time")).distinct().collect()]
+def refresh_days(spark: SparkSession, batch: DataFrame, paths: StreamPaths, schema: T.StructType,
+                 result: str) -> None:
+    """Count the days touched by the files of a micro-batch again and replace them in the result table.
+
+    A file's first line of an id may arrive late and move the event to another day, so all days of
+    these files count as touched, and every file with rows on them is read whole.
+    """
+    staged = read_or_empty(spark, paths.staged, schema).withColumn("_day", F.to_date("date_time"))
+    files = batch.select("batch_id").distinct()
+    # Days of the log: one value per calendar day at most.
+    days = [r[0] for r in staged.join(files, "batch_id", "left_semi").where("_day is not null")
+            .select("_day").distinct().collect()]
     if not days:
         return
-    staged = read_table_or_empty(spark, paths.staged, schema).where(F.to_date("date_time").isin(days))
-    current = hourly_counts(staged)
-    target = read_table_or_empty(spark, result, HOURLY).where(F.col("activity_date").isin(days))
-    merged = merge.upsert(target, current, ["activity_date", "window_start", "action_id"], ["events", "customers"])
-    out = merged.select(*[f.name for f in HOURLY.fields]).checkpoint(eager=True)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    on_days = F.col("_day").isin(days)
+    whole = staged.join(staged.where(on_days).select("batch_id").distinct(), "batch_id", "left_semi")
+    counted = hourly_counts(stage_activity(whole).where(on_days))
+    (materialize(counted).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("activity_date").parquet(result))
 
 
@@ -55,9 +63,9 @@ def stream_activity_counts(spark: SparkSession, source: str, schema: T.StructTyp
     """Stage the activity stream per file and keep hourly counts of every touched day current."""
     def handle(batch: DataFrame, epoch: int) -> None:
         stage_micro_batch(batch, paths.staged, "batch_id")
-        refresh_hours(spark, batch, paths, schema, result)
+        refresh_days(spark, batch, paths, schema, result)
     run_to_end(file_stream(spark, source, schema, files_per_batch), handle, paths.checkpoint)
 
 
 def read_hourly(spark: SparkSession, result: str) -> DataFrame:
-    return read_table_or_empty(spark, result, HOURLY).select("window_start", "action_id", "events", "customers")
+    return read_or_empty(spark, result, HOURLY).select("window_start", "action_id", "events", "customers")

@@ -1,8 +1,8 @@
 """Streaming order increments: staging, f_sales and retention kept current.
 
-A business date is complete once rows of a later date arrive, or when the
-stream ends; only complete dates are loaded, each exactly once, and the
-dates done are recorded in a progress table next to the outputs.
+A business date is complete once rows of a later date arrive, or when the caller says
+that the stream has ended. Complete dates are loaded, and loaded again if more of their lines
+arrive; a progress table next to the outputs records how many lines each had.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from starmart.operators import facts, retention, staging
 from starmart.plans import backfill as B
 from starmart.plans import loads
 from starmart.plans import warehouse as W
-from starmart.streaming.staging import file_stream, read_table_or_empty, run_to_end, stage_micro_batch
+from starmart.session import read_or_empty
+from starmart.streaming.staging import file_stream, run_to_end, stage_micro_batch
 
-DONE = T.StructType([T.StructField("business_date", T.DateType())])
+DONE = T.StructType([T.StructField("business_date", T.DateType()), T.StructField("lines", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,13 @@ class StreamPaths:
 
 
 def staged_increments(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
-    return read_table_or_empty(spark, paths.staged, schema)
+    """Every line that has arrived, repeated ids included."""
+    return read_or_empty(spark, paths.staged, schema)
+
+
+def first_lines(arrived: DataFrame) -> DataFrame:
+    """The first line of each order id in its file."""
+    return staging.keep_first(arrived, ["increment_id", "uniq_id"])
 
 
 def stage_increment_stream(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths,
@@ -54,21 +61,18 @@ def stage_increment_stream(spark: SparkSession, source: str, schema: T.StructTyp
     run_to_end(file_stream(spark, source, schema, files_per_batch), handle, paths.checkpoint)
 
 
-def _open_dates(spark: SparkSession, paths: StreamPaths, schema: T.StructType, stream_ended: bool) -> list:
-    """Complete business dates not loaded yet, oldest first (a small list of dates)."""
-    staged = staged_increments(spark, paths, schema)
-    done = read_table_or_empty(spark, paths.done, DONE)
-    seen = staged.select("business_date").distinct().join(done, "business_date", "left_anti")
-    latest = staged.agg(F.max("business_date")).first()[0]
-    if latest is None:
-        return []
-    if not stream_ended:
-        seen = seen.where(F.col("business_date") < F.lit(latest))
-    return sorted(r[0] for r in seen.collect())
+def _open_dates(spark: SparkSession, paths: StreamPaths, schema: T.StructType, stream_ended: bool) -> dict:
+    """Complete business dates with lines not loaded yet, oldest first, and their number of lines."""
+    staged = staged_increments(spark, paths, schema).groupBy("business_date").agg(F.count(F.lit(1)).alias("n"))
+    done = read_or_empty(spark, paths.done, DONE).groupBy("business_date").agg(F.max("lines").alias("lines"))
+    # One row per business date.
+    rows = staged.join(done, "business_date", "left").orderBy("business_date").collect()
+    complete = rows if stream_ended else rows[:-1]
+    return {r["business_date"]: r["n"] for r in complete if r["n"] > (r["lines"] or 0)}
 
 
-def _mark_done(spark: SparkSession, paths: StreamPaths, dates: list) -> None:
-    spark.createDataFrame([(d,) for d in dates], DONE).write.mode("append").parquet(paths.done)
+def _mark_done(spark: SparkSession, paths: StreamPaths, dates: dict) -> None:
+    spark.createDataFrame(list(dates.items()), DONE).write.mode("append").parquet(paths.done)
 
 
 def _as_staged_lines(rows: DataFrame) -> DataFrame:
@@ -81,19 +85,23 @@ def close_dates_into_f_sales(spark: SparkSession, wh: W.Warehouse, paths: Stream
     dates = _open_dates(spark, paths, schema, stream_ended)
     if not dates:
         return
-    rows = staged_increments(spark, paths, schema).where(F.col("business_date").isin(dates))
-    B.load_range(wh, _as_staged_lines(rows), dates[0], dates[-1], policy)
+    rows = staged_increments(spark, paths, schema).where(F.col("business_date").isin(list(dates)))
+    B.load_range(wh, _as_staged_lines(rows), min(dates), max(dates), policy)
     _mark_done(spark, paths, dates)
 
 
 def stream_f_sales(spark: SparkSession, source: str, schema: T.StructType, wh: W.Warehouse, paths: StreamPaths,
-                   files_per_batch: int = 8, policy: str = "error") -> None:
-    """Keep f_sales current from the increment stream; the warehouse must hold the history load."""
+                   files_per_batch: int = 8, policy: str = "error", ended: bool = False) -> None:
+    """Keep f_sales current from the increment stream; the warehouse must hold the history load.
+
+    ``ended`` says that no more files will come, so the last date is complete too.
+    """
     def handle(batch: DataFrame, epoch: int) -> None:
         stage_micro_batch(batch, paths.staged, "increment_id")
         close_dates_into_f_sales(spark, wh, paths, schema, stream_ended=False, policy=policy)
     run_to_end(file_stream(spark, source, schema, files_per_batch), handle, paths.checkpoint)
-    close_dates_into_f_sales(spark, wh, paths, schema, stream_ended=True, policy=policy)
+    if ended:
+        close_dates_into_f_sales(spark, wh, paths, schema, stream_ended=True, policy=policy)
 
 
 def retention_of_dates(staged_lines: DataFrame, dates: list, policy: str = "last",
@@ -111,16 +119,17 @@ def close_dates_into_retention(spark: SparkSession, wh: W.Warehouse, paths: Stre
     dates = _open_dates(spark, paths, schema, stream_ended)
     if not dates:
         return
-    rows = staged_increments(spark, paths, schema).where(F.col("business_date").isin(dates))
-    loads.upsert_retention(wh, retention_of_dates(_as_staged_lines(rows), dates, policy))
+    rows = staged_increments(spark, paths, schema).where(F.col("business_date").isin(list(dates)))
+    loads.upsert_retention(wh, retention_of_dates(_as_staged_lines(rows), list(dates), policy))
     _mark_done(spark, paths, dates)
 
 
 def stream_retention(spark: SparkSession, source: str, schema: T.StructType, wh: W.Warehouse, paths: StreamPaths,
-                     files_per_batch: int = 8, policy: str = "last") -> None:
+                     files_per_batch: int = 8, policy: str = "last", ended: bool = False) -> None:
     """Upsert each Tuesday's retention rows as soon as that business date is complete on the stream."""
     def handle(batch: DataFrame, epoch: int) -> None:
         stage_micro_batch(batch, paths.staged, "increment_id")
         close_dates_into_retention(spark, wh, paths, schema, stream_ended=False, policy=policy)
     run_to_end(file_stream(spark, source, schema, files_per_batch), handle, paths.checkpoint)
-    close_dates_into_retention(spark, wh, paths, schema, stream_ended=True, policy=policy)
+    if ended:
+        close_dates_into_retention(spark, wh, paths, schema, stream_ended=True, policy=policy)

@@ -1,14 +1,12 @@
 """Structured Streaming loads of the feeds.
 
 Delivered files arrive in a folder watched by a file stream. Each micro-batch
-is staged into a Parquet table with ``foreachBatch``: rows are deduplicated
-per file on ``uniq_id`` inside the batch and anti-joined with what earlier
-batches staged for the same business dates, so a file split over several
-micro-batches still stages each id once. Rows of a file arrive in file order,
-so the first arrival of an id is its lowest ``row_index``.
+is appended to a Parquet table with ``foreachBatch``, every line once, known by
+its file and its place there. The first line per order or event id is picked when the table is
+read, so it does not matter in which order the parts of a file arrive.
 
-Progress is the stream's checkpoint plus the staged table itself: a batch
-that is replayed after a restart finds its rows already staged and adds
+Progress is the stream's checkpoint plus the table itself: a batch
+that is replayed after a restart finds its lines already there and adds
 nothing, so a restart neither loses nor repeats a row.
 """
 
@@ -17,16 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from starmart.operators.staging import keep_first
-
-
-def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+from starmart.session import read_or_empty
 
 
 def same_dates(col: str, dates: list) -> F.Column:
@@ -39,16 +29,14 @@ def same_dates(col: str, dates: list) -> F.Column:
 
 
 def stage_micro_batch(batch: DataFrame, sink: str, file_col: str, date_col: str = "business_date") -> None:
-    """Append the rows of one micro-batch that are first per (file, uniq_id) and not yet staged."""
-    spark = batch.sparkSession
-    staged = keep_first(batch, [file_col, "uniq_id"])
+    """Append the lines of one micro-batch that are not in the table yet."""
+    line = [file_col, "row_index"]
     # The business dates of one micro-batch are a handful of values.
-    dates = [r[0] for r in staged.select(date_col).distinct().collect()]
+    dates = [r[0] for r in batch.select(date_col).distinct().collect()]
     if not dates:
         return
-    earlier = (read_table_or_empty(spark, sink, batch.schema).where(same_dates(date_col, dates))
-               .select(file_col, "uniq_id"))
-    new = staged.join(earlier, [file_col, "uniq_id"], "left_anti")
+    earlier = read_or_empty(batch.sparkSession, sink, batch.schema).where(same_dates(date_col, dates)).select(*line)
+    new = batch.dropDuplicates(line).join(earlier, line, "left_anti")
     new.write.mode("append").partitionBy(date_col).parquet(sink)
 
 

@@ -3,10 +3,11 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
-from starmart.functions.coerce import coerce_types
+from starmart.functions.coerce import bad_integers, coerce_types
 from starmart.operators import checks, merge
 from starmart import schemas
 
@@ -37,6 +38,14 @@ def test_lenient_coercion(spark):
     assert out[1].date_time == dt.datetime(2024, 1, 9, 9, 30)
 
 
+@pytest.mark.parametrize("text", ["abc", "5.5"])
+def test_text_that_is_no_whole_number_fails(spark, text):
+    df = spark.createDataFrame([(1, text), (2, "NA")], "id int, quantity string")
+    with pytest.raises(Exception, match="not a whole number"):
+        coerce_types(df, schemas.ORDER_LINE).collect()
+    assert [tuple(r) for r in bad_integers(df, schemas.ORDER_LINE, ["id"]).collect()] == [(1, "quantity", text)]
+
+
 def test_upsert_replaces_with_null_and_keeps_ids(spark):
     target = spark.createDataFrame([(1, 20240109, 1, 1, 1, 1, Decimal("1.00")),
                                     (2, 20240109, 2, 1, 1, 1, Decimal("2.00"))], schemas.F_SALES)

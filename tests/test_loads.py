@@ -130,9 +130,15 @@ def test_grain_collision_fails_under_error_policy(spark):
     feeds = make_feeds(spark, HISTORY_ROWS, rows)
     wh = fresh(spark)
     loads.history_load(wh, feeds, SPAN)
+    marts = (W.D_CALENDAR, W.D_ITEM, W.D_CITY, W.D_CUSTOMER, W.F_SALES)
+    before = [table(wh, t) for t in marts]
     with pytest.raises(GrainCollisionError):
         loads.daily_load(wh, feeds, TUESDAY)
-    assert wh.read(W.F_SALES).where("date_id = 20240109").count() == 0
+    assert [table(wh, t) for t in marts] == before
+    empty = fresh(spark)
+    with pytest.raises(GrainCollisionError):
+        B.backfill(empty, feeds, SPAN, "2024-01-09", "2024-01-10")
+    assert all(empty.read(t).count() == 0 for t in marts)
     wh2 = fresh(spark)
     loads.history_load(wh2, feeds, SPAN)
     loads.daily_load(wh2, feeds, TUESDAY, policy="last")
@@ -150,6 +156,20 @@ def test_new_item_with_two_names_fails(spark):
     assert wh.read(W.D_ITEM).count() == 0
 
 
+def test_order_id_in_two_files_of_a_load_fails(spark):
+    again = inc(0, "i1", "2024-01-09 08:00:00", 1, "Alpha", 10, "Ann", "Lee", 300, "Rye", 1, "10.50", "shipped",
+                increment="inc-20240109b")
+    with pytest.raises(CheckFailed):
+        loads.daily_load(fresh(spark), make_feeds(spark, HISTORY_ROWS, [*INCREMENT_ROWS, again]), TUESDAY)
+
+
+def test_upsert_reads_only_the_days_it_touches(spark):
+    wh = fresh(spark)
+    loads.history_load(wh, make_feeds(spark), SPAN)
+    plan = wh.read(W.F_SALES).where("date_id in (20240102, 20240108)")._jdf.queryExecution().toString()
+    assert "PartitionFilters: [date_id" in plan
+
+
 def test_missing_calendar_date_fails(spark):
     wh = fresh(spark)
     with pytest.raises(CheckFailed):
