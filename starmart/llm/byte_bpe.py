@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from starmart.llm.arrow_rows import with_columns
-from starmart.llm.encoders import MAX_WORDS, slices
+from starmart.llm.encoders import MAX_WORDS, WordTable, closing_mark, spaced_words
 
 # Cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,7 +41,7 @@ class ByteBpe:
         self.automaton.make_automaton()
         self.fit: dict[tuple[bytes, bytes], bool] = {}
         self.borders: dict[bytes, tuple[list, list]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.words, self.by_word = WordTable(self._word), pattern == SPLIT_PATTERN
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts whose merge makes the token; None for a byte or a token no merge makes."""
@@ -120,17 +120,21 @@ class ByteBpe:
         """Whether merges can give the token at all."""
         return len(token) == 1 or self._halves(token) is not None
 
+    def _pieces(self, text: str) -> list[tuple[int, ...]]:
+        return [self._piece(p.encode()) for p in self.pattern.findall(text)]
+
+    def _word(self, word: str) -> tuple[int, ...]:
+        """Ids of a word; with the pattern of this module words are never split together."""
+        if closing_mark(word):
+            return self.words[word[:-1]] + self.words[word[-1]]
+        return tuple(chain.from_iterable(self._pieces(word)))
+
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Ids of each text (None: empty); strings of special tokens are ordinary text."""
         out = []
-        for run in slices([t or "" for t in texts]):
-            cut = [self.pattern.findall(t) for t in run]
-            new = set(chain.from_iterable(cut))
-            if len(self.pieces) + len(new) > MAX_WORDS:
-                self.pieces = {}
-            for p in new - self.pieces.keys():
-                self.pieces[p] = self._piece(p.encode())
-            out += [list(chain.from_iterable(map(self.pieces.__getitem__, c))) for c in cut]
+        for text in texts:
+            words = [] if not text else spaced_words(text) if self.by_word else None
+            out.append(list(chain.from_iterable(self._pieces(text) if words is None else self.words.of(words))))
         return out
 
     def decode(self, ids: list[int]) -> bytes:

@@ -15,15 +15,13 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 ID_BYTES = 4  # ids travel as little-endian unsigned 32-bit integers
 
 # Words kept per worker before the table starts anew; about 150 bytes each.
 MAX_WORDS = 1_500_000
-# Characters of text whose words are looked up together.
-SLICE_CHARS = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,17 +29,37 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def slices(texts: list[str], chars: int = SLICE_CHARS):
-    """Consecutive runs of texts of about ``chars`` characters; a longer text is a run of its own."""
-    run, size = [], 0
-    for t in texts:
-        run.append(t)
-        size += len(t)
-        if size >= chars:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
+class WordTable(dict):
+    """Results by word, made on first use; it starts anew when it is full."""
+
+    def __init__(self, make: Callable[[str], object]):
+        self.make = make
+
+    def __missing__(self, word: str):
+        made = self[word] = self.make(word)
+        return made
+
+    def of(self, words: list[str]) -> Iterator:
+        """The results of a list of words."""
+        if len(self) > MAX_WORDS:
+            self.clear()
+        return map(self.__getitem__, words)
+
+
+def spaced_words(text: str) -> list[str] | None:
+    """Words with the space or line end before them, or None if other white space or runs of it occur."""
+    if text[0] in " \n" or text[-1] in " \n" or any(run in text for run in ("  ", "\n\n", " \n", "\n ")):
+        return None
+    words = text.replace("\n", " \n").split(" ")
+    if len(text.split()) != len(words):
+        return None
+    words[1:] = [w if w[0] == "\n" else " " + w for w in words[1:]]
+    return words
+
+
+def closing_mark(word: str) -> bool:
+    """Whether a word ends with a mark after a letter, which is always cut off before merging."""
+    return word[-1:] in (".", ",") and word[-2:-1].lower().isalpha()
 
 
 class JsonTokenizer:
@@ -49,7 +67,7 @@ class JsonTokenizer:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
@@ -64,47 +82,31 @@ class JsonTokenizer:
         # ... or white space only separates words.
         self.drops_space = (first.get("type") == "Split" and first.get("behavior") == "Removed"
                             and first.get("invert") is True and "\\s\\p{L}" in first["pattern"].get("Regex", ""))
-        self.words: dict[str, bytes] = {}
-
-    def _library(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _cut(self, text: str) -> list[str] | None:
-        """Words of a text as the library would see them one by one, or None if the rule does not hold."""
-        if self.drops_space:
-            return text.replace("\n", " ").split(" ")
-        if not self.keeps_space or text[0] in " \n" or text[-1] in " \n" or any(
-                run in text for run in ("  ", "\n\n", " \n", "\n ")):
-            return None
-        words = text.replace("\n", " \n").split(" ")
-        if len(text.split()) != len(words):
-            return None  # white space other than single spaces and line ends
-        words[1:] = [w if w[0] == "\n" else " " + w for w in words[1:]]
-        return words
-
-    def _learn(self, words: set[str]) -> None:
-        """Add words to the table; a closing mark after a letter is always a token run of its own."""
-        if len(self.words) + len(words) > MAX_WORDS:
-            self.words = {}
-        ends = {w for w in words if w[-1:] in (".", ",") and w[-2:-1].lower().isalpha()}
-        new = list(((words - ends) | {w[:-1] for w in ends} | {w[-1] for w in ends}) - self.words.keys())
-        self.words.update(zip(new, self._library(new)))
-        for w in ends:
-            self.words[w] = self.words[w[:-1]] + self.words[w[-1]]
+        # The characters that stand for bytes in the vocabulary, in the library's own mapping.
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in [32, *range(65, 91), *range(97, 123)]}
+        self.words = WordTable(self._word)
+
+    def _library(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word; one of letters only is a single piece for the library's merges."""
+        if closing_mark(word):
+            return self.words[word[:-1]] + self.words[word[-1]]
+        letters = word[1:] if self.keeps_space and word[:1] == " " else word
+        if not (letters.isascii() and letters.isalpha()):
+            return self._library(word)
+        piece = (word if self.keeps_space else word.lower()).translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text (None: empty) as little-endian unsigned 32-bit integers."""
         out = []
-        for run in slices([t or "" for t in texts]):
-            cut = [self._cut(t) if t else [] for t in run]
-            seen = set(chain.from_iterable(c for c in cut if c))
-            if len(self.words) + len(seen) > MAX_WORDS:
-                self.words = {}
-            self._learn(seen - self.words.keys())
-            get = self.words.__getitem__
-            out += [b"".join(map(get, c)) if c is not None else self._library([t])[0]
-                    for t, c in zip(run, cut)]
+        for text in texts:
+            words = [] if not text else text.replace("\n", " ").split(" ") if self.drops_space else (
+                spaced_words(text) if self.keeps_space else None)
+            out.append(self._library(text) if words is None else b"".join(self.words.of(words)))
         return out
 
 
@@ -119,20 +121,14 @@ class PieceCounter:
         # no merge crosses the start of a word and words can be counted alone.
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.by_word = not any("▁" in n.lstrip("▁") for n in names)
-        self.words: dict[str, int] = {}
+        self.words = WordTable(lambda word: len(self.pieces.encode(word)))
 
     def count(self, texts: list[str | None]) -> list[int]:
         """Tokens of each text (None: empty) without begin and end tokens."""
         out = []
-        for run in slices([t or "" for t in texts]):
-            cut = [t.split(" ") if self.by_word and "▁" not in t else [""] for t in run]
-            new = list(set(chain.from_iterable(cut)) - self.words.keys())
-            if len(self.words) + len(new) > MAX_WORDS:
-                self.words, new = {}, list(set(chain.from_iterable(cut)))
-            self.words.update(zip(new, map(len, self.pieces.encode(new, num_threads=1))))
-            get = self.words.__getitem__
-            out += [sum(map(get, c)) if "" not in c else len(self.pieces.encode(t, num_threads=1))
-                    for t, c in zip(run, cut)]
+        for text in texts:
+            words = text.split(" ") if text and self.by_word and "▁" not in text else [""]
+            out.append(len(self.pieces.encode(text or "")) if "" in words else sum(self.words.of(words)))
         return out
 
 
