@@ -70,7 +70,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, key: str =
         once = reduce(lambda a, b: a & b, [
             F.when(F.col("at") > i, F.bit_count(_segment(apart, i)) > radius)
             .otherwise(F.bit_count(_segment(apart, i)) >= radius) for i in range(SEGMENTS)])
-        found = (probes.join(index, (F.col("at") == F.col("segment")) & (F.col("wanted") == F.col("value"))
+        # Probes outnumber the codes by far once the radius grows, which the planner cannot see.
+        found = (probes.join(index.hint("shuffle_hash"), (F.col("at") == F.col("segment")) & (F.col("wanted") == F.col("value"))
                              & (F.bit_count(apart) <= F.col("worst")) & once)
                  .select("query_id", F.explode("ids").alias("neighbour_id"), F.bit_count(apart).alias("distance"))
                  .where("neighbour_id != query_id"))
