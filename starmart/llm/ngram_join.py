@@ -193,7 +193,8 @@ def link_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, k
     met = stored(rows.mapInArrow(_segments(words, percent), "doc long, hash long, n int, sketch binary")
                  .withColumn("leader", F.min("doc").over(same)).withColumn("_n", F.count("doc").over(same))
                  .where("n >= 0 or _n > 1").drop("_n"))
-    whole = met.where("n >= 0").withColumn("same_as", F.when(F.col("n") > 0, F.col("leader")).otherwise(F.col("doc")))
+    whole = met.where("n >= 0").withColumn("same_as", F.when(
+        (F.col("n") > 0) & F.col("doc").isNotNull(), F.col("leader")).otherwise(F.col("doc")))
     copies = stored(whole.where("same_as < doc").select("doc").distinct())
     shared = met.where("n < 0").join(copies, "doc", "left_anti").select("doc", "hash", "leader")
     sketches = whole.where("doc is not null").select("doc", "n", "sketch").dropDuplicates(["doc"])

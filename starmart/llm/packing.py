@@ -2,7 +2,7 @@
 
 How to fill sequences depends only on how many pieces there are of each
 length, a table of at most as many rows as a sequence has tokens. The plan is made on
-that table: for the longest pieces first, it looks up a piece, a pair or three
+that table: for the longest pieces first, it looks up a piece, then a pair, then three
 pieces whose lengths sum exactly to the gap and uses the combination as often as
 pieces are left; what finds no exact complement is packed best-fit. Spark then
 numbers the pieces of each length and looks up their places.
@@ -51,12 +51,12 @@ class SumIndex:
         return bool(self.sums >> total & 1)
 
 
-def exact_complement(gap: int, left: np.ndarray, index: SumIndex) -> tuple[int, ...] | None:
-    """One, two or three available lengths that sum exactly to ``gap``."""
-    if left[gap] > 0:
-        return (gap,)
-    if index.holds(gap, left) and (pair := _pair(gap, left)):
-        return pair
+def exact_complement(gap: int, left: np.ndarray, index: SumIndex, pieces: int) -> tuple[int, ...] | None:
+    """This number of available lengths, one to three, that sum exactly to ``gap``."""
+    if pieces == 1:
+        return (gap,) if left[gap] > 0 else None
+    if pieces == 2:
+        return _pair(gap, left) if index.holds(gap, left) else None
     for a in np.flatnonzero(left[:max(gap - 1, 0)] > 0)[::-1]:
         if index.holds(gap - int(a), left):
             left[a] -= 1
@@ -75,7 +75,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[dict[int
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
-    plan, index, later = [], SumIndex(), np.zeros_like(left)
+    plan, index = [], SumIndex()
 
     def use(lengths: Counter) -> None:
         times = min(int(left[x]) // n for x, n in lengths.items())
@@ -83,16 +83,18 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[dict[int
             left[x] -= n * times
         plan.append((dict(lengths), times))
 
-    for length in range(capacity, 0, -1):
-        while left[length]:
-            left[length] -= 1
-            rest = exact_complement(capacity - length, left, index) if length < capacity else ()
-            left[length] += 1
-            if rest is None:
-                later[length], left[length] = left[length], 0
-                break
-            use(Counter((length, *rest)))
-    left[:] = later
+    if left[capacity]:
+        use(Counter((capacity,)))
+    # All single complements first: a pair would take pieces that fill another gap alone.
+    for pieces in (1, 2, 3):
+        for length in range(capacity - 1, 0, -1):
+            while left[length]:
+                left[length] -= 1
+                rest = exact_complement(capacity - length, left, index, pieces)
+                left[length] += 1
+                if rest is None:
+                    break
+                use(Counter((length, *rest)))
     while left.any():
         gap, lengths, free = capacity, Counter(), left.copy()
         while (fits := np.flatnonzero(free[:gap + 1])).size:
