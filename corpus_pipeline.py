@@ -31,10 +31,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out passages that occur more than once, and documents of which nothing is left.
 
-    A cut inside a character leaves bytes that are no text; these are dropped.
+    A cut inside a character leaves bytes that are no text; these are dropped, as are replacement characters.
     """
     cut = repeated_text.remove_repeated(docs)
-    left = F.replace(F.expr("decode(kept, 'UTF-8')"), F.lit("�"), F.lit(""))
+    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.size("removed") > 0, left).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text").cast("long"))
                                                     .otherwise(F.col("n_chars")))

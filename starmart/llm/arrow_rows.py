@@ -27,18 +27,16 @@ def batches(rows: Iterator[tuple], schema: T.StructType, size: int = 20_000) ->
         yield batch()
 
 
-def with_columns(column: str, new: T.StructType, make: Callable[[list], list[list]]):
+def with_columns(column: str, new: T.StructType, make: Callable[[list], list[list]], rows: int = 500):
     """A ``mapInArrow`` function replacing the first column, ``column``, by new ones made from its values.
 
-    ``make`` takes the values of a batch and returns one list for each new
+    ``make`` takes the values of up to ``rows`` rows and returns one list for each new
     column. The other columns pass through untouched.
     """
     fields = list(to_arrow_schema(new))
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in source:
-            if not b.num_rows:
-                continue
+        for b in (part.slice(at, rows) for part in source for at in range(0, part.num_rows, rows)):
             made = make(b.column(0).to_pylist())
             arrays = [b.column(i) for i in range(1, b.num_columns)]
             arrays += [pa.array(v, f.type) for v, f in zip(made, fields)]

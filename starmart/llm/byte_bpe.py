@@ -127,6 +127,8 @@ class ByteBpe:
         """Ids of a word; with the pattern of this module words are never split together."""
         if closing_mark(word):
             return self.words[word[:-1]] + self.words[word[-1]]
+        if word.lstrip(" ").isalpha():  # one piece
+            return self._piece(word.encode())
         return tuple(chain.from_iterable(self._pieces(word)))
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
