@@ -16,12 +16,12 @@ from starmart import schemas
 from starmart.functions import columns as C
 from starmart.operators import calendar, checks, dimensions, facts, retention, staging
 from starmart.plans import backfill as B
-from starmart.plans import loads, reports
+from starmart.plans import audit, loads, reports
 from starmart.plans.corrections import apply_late_corrections as correct
 from starmart.plans.schema_change import add_status_column as add_status, create_staged_table
 from starmart.plans import warehouse as W
 from starmart.session import materialize, scratch_path
-from starmart.sources.tables import Feeds, first_batch_of_date, read_feeds, select_batch as pick_batch
+from starmart.sources.tables import CALENDAR, Feeds, first_batch_of_date, read_feeds, read_table, select_batch as pick_batch
 
 DEFAULT_DS = "2024-01-09"
 DEFAULT_WEEK = "2024-01-08"
@@ -217,6 +217,16 @@ def calendar_gaps(spark: SparkSession, folder: str, start=CALENDAR_GAP_SPAN[0],
     return calendar.calendar_gaps(_all_staged(_feeds(spark, folder)), start, end)
 
 
+def load_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each load keeps the rules of the warehouse's tables, before anything is written."""
+    return audit.load_gate(_all_staged(_feeds(spark, folder)), read_table(spark, folder, CALENDAR))
+
+
+def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and money received, stored and lost on the way, per order date."""
+    return audit.sales_reconciliation(B.staged_lines(_feeds(spark, folder)))
+
+
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Facts after the backfill without an item, customer or calendar row."""
     feeds = _feeds(spark, folder)
@@ -263,6 +273,13 @@ def retention_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return _marts(_feeds(spark, folder)).f_customer_retention
 
 
+def retention_on_delivered_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The retention mart after the backfill, with the weeks of the delivered calendar."""
+    delivered = read_table(spark, folder, CALENDAR)
+    lines = B.lines_of_dated_loads(B.staged_lines(_feeds(spark, folder)), delivered)
+    return B.tuesday_retention(B.latest_facts(lines, GRAIN_POLICY), B.DEFAULT_START, B.DEFAULT_END, calendar=delivered)
+
+
 # ---- fact reports --------------------------------------------------------
 
 def customer_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,6 +410,13 @@ def backfill(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(W.F_SALES)
 
 
+def backfill_on_delivered_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The backfill with date ids looked up in the delivered calendar; loads with a missing date write no facts."""
+    wh, delivered = _warehouse(spark, "backfill-delivered"), read_table(spark, folder, CALENDAR)
+    B.load_range(wh, B.staged_lines(_feeds(spark, folder)), B.DEFAULT_START, B.DEFAULT_END, GRAIN_POLICY, delivered=delivered)
+    return B.with_calendar_ids(wh.read(W.F_SALES), delivered)
+
+
 def history_reload(spark: SparkSession, folder: str) -> DataFrame:
     """History loaded again into a backfilled warehouse; returns f_sales afterwards."""
     feeds = _feeds(spark, folder)

@@ -15,7 +15,7 @@ costs one row per item it bought, not one row per fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
@@ -31,13 +31,13 @@ def _pay():
     return C.line_revenue("payment_amount", "quantity")
 
 
-def _labelled(per_item: DataFrame, first_day: str, last_day: str, week_of: str) -> DataFrame:
+def _labelled(per_item: DataFrame, first_day: str, last_day: str, week: Column) -> DataFrame:
     return per_item.select(
         F.col("new_customers_count").cast("int"),
         F.col("returning_customers_count").cast("int"),
         F.col("refunded_customer_count").cast("int"),
         C.period_name(first_day, last_day).alias("period_name"),
-        C.iso_week(week_of).cast("long").alias("period_id"),
+        week.cast("long").alias("period_id"),
         F.col("item_id").cast("long"),
         C.round_half_away("new_rev").alias("new_customers_revenue"),
         C.round_half_away("ret_rev").alias("returning_customers_revenue"),
@@ -45,12 +45,15 @@ def _labelled(per_item: DataFrame, first_day: str, last_day: str, week_of: str)
     )
 
 
-def daily_retention(facts: DataFrame) -> DataFrame:
+def daily_retention(facts: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Retention rows of each fact date present in ``facts``, as the daily retention statement computes them.
 
     ``facts`` holds one row per fact grain with ``fact_date``, ``item_id``,
     ``customer_id``, ``quantity`` and the signed ``payment_amount``; restrict
     it to the business dates wanted (for the daily load, one Tuesday).
+
+    Weeks are those of ``calendar``, and dates that it lacks give no rows; without one they are ISO weeks. If
+    two dates fall in one week, the later one's figures stay.
     """
     per_ic = (facts.groupBy("fact_date", "item_id", "customer_id")
               .agg(F.count(F.lit(1)).alias("n"),
@@ -65,8 +68,14 @@ def daily_retention(facts: DataFrame) -> DataFrame:
                      F.count(F.when(F.col("refunded"), 1)).alias("refunded_customer_count"),
                      F.sum("pay").alias("new_rev"),
                      F.sum(F.when(returning, F.col("pay"))).alias("ret_rev")))
-    per_item = per_item.withColumn("_mon", C.week_start("fact_date")).withColumn("_sun", C.week_end("fact_date"))
-    return _labelled(per_item, "_mon", "_sun", "fact_date")
+    if calendar is None:
+        per_item = per_item.withColumn("_mon", C.week_start("fact_date")).withColumn("_sun", C.week_end("fact_date"))
+        return _labelled(per_item, "_mon", "_sun", C.iso_week("fact_date"))
+    week = ["week_of_year", "first_day_of_week", "last_day_of_week"]
+    dated = per_item.join(calendar.select(F.col("date_actual").alias("fact_date"), *week), "fact_date")
+    measures = [c for c in per_item.columns if c not in ("fact_date", "item_id")]
+    latest = dated.groupBy("item_id", *week).agg(F.max_by(F.struct(*measures), "fact_date").alias("m"))
+    return _labelled(latest.select("item_id", *week, "m.*"), "first_day_of_week", "last_day_of_week", F.col("week_of_year"))
 
 
 def segment_flags(facts: DataFrame) -> DataFrame:
@@ -109,4 +118,4 @@ def weekly_retention(facts: DataFrame, week_monday) -> DataFrame:
                      F.sum(F.when(returning, F.col("pay"))).alias("ret_rev")))
     per_item = (per_item.withColumn("_mon", F.lit(mon))
                 .withColumn("_sun", F.date_add(F.lit(mon), 6)))
-    return _labelled(per_item, "_mon", "_sun", "_mon")
+    return _labelled(per_item, "_mon", "_sun", C.iso_week("_mon"))

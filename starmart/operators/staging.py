@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from starmart import schemas
 from starmart.functions.columns import DEFAULT_STATUS
 
+# Stands for the history load, which comes before every business date.
+HISTORY_LOAD = "0001-01-01"
 STAGED_ORDER_COLUMNS = ["batch_id", "business_date", "row_index"] + schemas.names(schemas.ORDER_LINE)
 
 
@@ -65,7 +67,7 @@ def stage_orders(history: DataFrame, increments: DataFrame) -> DataFrame:
 
 def load_date(business_date: str = "business_date"):
     """Order of the loads: the history load first, then business dates ascending."""
-    return F.coalesce(F.col(business_date), F.lit("0001-01-01").cast("date"))
+    return F.coalesce(F.col(business_date), F.lit(HISTORY_LOAD).cast("date"))
 
 
 def stage_activity(activity: DataFrame) -> DataFrame:

@@ -184,7 +184,7 @@ def load_retention(wh: W.Warehouse, ds) -> None:
     day = C.as_date(ds)
     f = wh.read(W.F_SALES).where(F.col("date_id") == F.lit(int(day.strftime("%Y%m%d"))))
     cal = wh.read(W.D_CALENDAR).where(F.col("date_actual") == F.lit(day))
-    upsert_retention(wh, materialize(retention.daily_retention(facts_of_dates(f, cal))))
+    upsert_retention(wh, materialize(retention.daily_retention(facts_of_dates(f, cal), cal)))
 
 
 def history_load(wh: W.Warehouse, feeds: Feeds, calendar_span, policy: str = "error") -> LoadReport:

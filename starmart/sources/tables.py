@@ -17,6 +17,7 @@ ORDER_INCREMENTS = "user_order_log_inc"
 ACTIVITY = "user_activity_log"
 RESEARCH = "customer_research"
 PRICES = "price_log"
+CALENDAR = "d_calendar"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

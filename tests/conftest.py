@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-FEED_TABLES = ["user_order_log", "user_order_log_inc", "user_activity_log", "customer_research", "price_log"]
+FEED_TABLES = ["user_order_log", "user_order_log_inc", "user_activity_log", "customer_research", "price_log", "d_calendar"]
 
 
 def data_dir(scale: str) -> str:
