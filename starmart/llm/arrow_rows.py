@@ -27,6 +27,16 @@ def batches(rows: Iterator[tuple], schema: T.StructType, size: int = 20_000) ->
         yield batch()
 
 
+def values(column: pa.Array) -> list:
+    """Values of a column as Python objects; null lists of numbers come as empty ones, and are read all at once."""
+    if not pa.types.is_list(column.type) or not pa.types.is_integer(column.type.value_type):
+        return column.to_pylist()
+    column = column.fill_null([]) if column.null_count else column
+    numbers, ends = column.flatten().to_numpy(zero_copy_only=False).tolist(), column.offsets.to_numpy()
+    ends = (ends - ends[0]).tolist()
+    return [numbers[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def with_columns(column: str, new: T.StructType, make: Callable[[list], list[list]], rows: int = 500):
     """A ``mapInArrow`` function replacing the first column, ``column``, by new ones made from its values.
 
@@ -37,7 +47,7 @@ def with_columns(column: str, new: T.StructType, make: Callable[[list], list[lis
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (part.slice(at, rows) for part in source for at in range(0, part.num_rows, rows)):
-            made = make(b.column(0).to_pylist())
+            made = make(values(b.column(0)))
             arrays = [b.column(i) for i in range(1, b.num_columns)]
             arrays += [pa.array(v, f.type) for v, f in zip(made, fields)]
             names = b.schema.names[1:] + [f.name for f in fields]

@@ -37,9 +37,9 @@ class ByteBpe:
         self.pattern = regex.compile(pattern)
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
-            self.automaton.add_word(token.decode("latin-1"), len(token))
+            self.automaton.add_word(token.decode("latin-1"), token)
         self.automaton.make_automaton()
-        self.fit: dict[tuple[bytes, bytes], bool] = {}
+        self.fit, self.shorter = WordTable(self._fits), WordTable(self._shorter)
         self.borders: dict[bytes, tuple[list, list]] = {}
         self.words, self.by_word = WordTable(self._word), pattern == SPLIT_PATTERN
 
@@ -69,56 +69,53 @@ class ByteBpe:
             self.borders[token] = (ends[0], ends[1])
         return self.borders[token]
 
-    def _fits(self, left: bytes, right: bytes) -> bool:
-        """Whether no merge crosses the border of two neighbours.
+    def _fits(self, pair: tuple[bytes, bytes]) -> bool:
+        """Whether merges can give the second token and none crosses its border with the first (empty: no border).
 
         A merge of the parts at the border happens if its rank comes before
         the merges that take either part away; of equal ranks the left one is first.
         """
-        known = self.fit.get((left, right))
-        if known is None:
-            known = not any(
-                (rank := self.ranks.get(a + b, NEVER)) < a_until and rank <= b_until and rank < NEVER
-                for a, a_until in self._border(left)[1] for b, b_until in self._border(right)[0])
-            if len(self.fit) > MAX_WORDS:
-                self.fit = {}
-            self.fit[left, right] = known
-        return known
+        left, right = pair
+        if len(right) > 1 and self._halves(right) is None:
+            return False
+        return not left or not any(
+            (rank := self.ranks.get(a + b, NEVER)) < a_until and rank <= b_until and rank < NEVER
+            for a, a_until in self._border(left)[1] for b, b_until in self._border(right)[0])
+
+    def _shorter(self, token: bytes) -> bytes | None:
+        """The longest other token that the token starts with."""
+        return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), None)
 
     def _piece(self, piece: bytes) -> tuple[int, ...]:
         if piece in self.ranks:
             return (self.ranks[piece],)
-        lengths: list[list[int]] = [[] for _ in piece]  # of the tokens that start at each byte, ascending
-        for end, n in self.automaton.iter(piece.decode("latin-1")):
-            lengths[end - n + 1].append(n)
-        dead = [False] * (len(piece) + 1)  # no way from here to the end
-        row: list[bytes] = []
-        at, tries = 0, [len(lengths[0])]  # tries: lengths not yet tried after each token of the row
-        while at < len(piece):
-            left = tries[-1]
-            while left:
-                left -= 1
-                n = lengths[at][left]
-                token = piece[at:at + n]
-                if not dead[at + n] and self._makes(token) and (not row or self._fits(row[-1], token)):
-                    break
+        text = piece.decode("latin-1")
+        row = [token for _, token in self.automaton.iter_long(text)]
+        if not all(map(self.fit.__getitem__, zip([b"", *row], row))):
+            row = self._backtrack(text)
+        return tuple(map(self.ranks.__getitem__, row))
+
+    def _backtrack(self, text: str) -> list[bytes]:
+        """The one row of fitting tokens that makes up the text (Latin-1 for bytes)."""
+        fit, shorter, longest = self.fit, self.shorter, self.automaton.iter_long
+        dead: set[int] = set()  # places from which no way leads to the end
+        row, at, token = [b""], 0, next(longest(text))[1]
+        while True:
+            while token and (at + len(token) in dead or not fit[row[-1], token]):
+                token = shorter[token]
+            if token:
+                row.append(token)
+                at += len(token)
+                if at == len(text):
+                    return row[1:]
+                token = next(longest(text, at))[1]
+            elif at:
+                dead.add(at)
+                given_up = row.pop()
+                at -= len(given_up)
+                token = shorter[given_up]
             else:
-                if not row:
-                    raise ValueError("the rank file lacks single bytes")
-                dead[at] = True
-                tries.pop()
-                at -= len(row.pop())
-                continue
-            tries[-1] = left
-            row.append(token)
-            at += n
-            tries.append(len(lengths[at]) if at < len(piece) else 0)
-        return tuple(self.ranks[t] for t in row)
-
-    @lru_cache(maxsize=None)  # one entry for each token at most
-    def _makes(self, token: bytes) -> bool:
-        """Whether merges can give the token at all."""
-        return len(token) == 1 or self._halves(token) is not None
+                raise ValueError("the rank file lacks single bytes")
 
     def _pieces(self, text: str) -> list[tuple[int, ...]]:
         return [self._piece(p.encode()) for p in self.pattern.findall(text)]
@@ -135,6 +132,8 @@ class ByteBpe:
         """Ids of each text (None: empty); strings of special tokens are ordinary text."""
         out = []
         for text in texts:
+            if len(self.fit) > MAX_WORDS:
+                self.fit.clear()
             words = [] if not text else spaced_words(text) if self.by_word else None
             out.append(list(chain.from_iterable(self._pieces(text) if words is None else self.words.of(words))))
         return out
