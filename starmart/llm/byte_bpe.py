@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from starmart.llm.arrow_rows import with_columns
-from starmart.llm.encoders import MAX_WORDS, WordTable, closing_mark, spaced_words
+from starmart.llm.encoders import WordTable, closing_mark, spaced_words
 
 # Cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = 1 << 62
+# Words, and pairs of neighbours, kept per worker; with their rows of ids about 250 bytes each.
+MAX_KEPT = 600_000
 
 
 class ByteBpe:
@@ -41,7 +43,7 @@ class ByteBpe:
         self.automaton.make_automaton()
         self.fit, self.shorter = WordTable(self._fits), WordTable(self._shorter)
         self.borders: dict[bytes, tuple[list, list]] = {}
-        self.words, self.by_word = WordTable(self._word), pattern == SPLIT_PATTERN
+        self.words, self.by_word = WordTable(self._word, MAX_KEPT), pattern == SPLIT_PATTERN
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts whose merge makes the token; None for a byte or a token no merge makes."""
@@ -132,7 +134,7 @@ class ByteBpe:
         """Ids of each text (None: empty); strings of special tokens are ordinary text."""
         out = []
         for text in texts:
-            if len(self.fit) > MAX_WORDS:
+            if len(self.fit) > MAX_KEPT:
                 self.fit.clear()
             words = [] if not text else spaced_words(text) if self.by_word else None
             out.append(list(chain.from_iterable(self._pieces(text) if words is None else self.words.of(words))))

@@ -20,7 +20,7 @@ from functools import lru_cache
 
 ID_BYTES = 4  # ids travel as little-endian unsigned 32-bit integers
 
-# Words kept per worker before the table starts anew; about 150 bytes each.
+# Words kept per worker; about 150 bytes each.
 MAX_WORDS = 1_500_000
 
 
@@ -30,10 +30,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordTable(dict):
-    """Results by word, made on first use; it starts anew when it is full."""
+    """Results by word, made on first use; beyond ``most`` the half met first stays, which has the frequent words."""
 
-    def __init__(self, make: Callable[[str], object]):
-        self.make = make
+    def __init__(self, make: Callable[[str], object], most: int = MAX_WORDS):
+        self.make, self.most = make, most
 
     def __missing__(self, word: str):
         made = self[word] = self.make(word)
@@ -41,8 +41,9 @@ class WordTable(dict):
 
     def of(self, words: list[str]) -> Iterator:
         """The results of a list of words."""
-        if len(self) > MAX_WORDS:
-            self.clear()
+        if len(self) > self.most:
+            while len(self) > self.most // 2:
+                self.popitem()
         return map(self.__getitem__, words)
 
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from starmart.llm import packed_ids
 from starmart.llm.byte_bpe import SPLIT_PATTERN, byte_bpe
-from starmart.llm.encoders import json_tokenizer, piece_counter, tokenizer_file
+from starmart.llm.encoders import WordTable, json_tokenizer, piece_counter, tokenizer_file
 
 ODD = ["", None, " ", "a", " a", "a ", "a  b", "\n", "a\n\nb", "a \nb", "it's 'tis", "a\tb,c. d.", "É. é,", "Σ. ΑΣ.", "İ. x",
        "<|endoftext|> a<|endoftext|>", "a.\x1cb", "a\x85b", "日本。語,", "▁a b▁ c", "a​b.", "a" * 3000, "=-" * 500]
@@ -49,3 +49,9 @@ def test_packed_ids_round_trip(n):
     ids = np.where(rng.random(n) < 0.1, rng.integers(0, 2**32, n), rng.integers(0, 50_000, n)).astype(np.uint32)
     read = packed_ids.PackedIds(packed_ids.pack(ids, np.array([n]), np.array([7]), np.array([0])))
     assert (read.ids(0, n) == ids).all() and (read.ids(n // 3, n // 2) == ids[n // 3:n // 2]).all()
+
+
+def test_a_full_word_table_keeps_the_words_met_first_and_stays_right():
+    table = WordTable(len, most=4)
+    assert list(table.of(["a", "bb", "ccc", "dd", "eeeee"])) == [1, 2, 3, 2, 5]
+    assert list(table.of(["ccc", "a"])) == [3, 1] and list(table) == ["a", "bb", "ccc"]
