@@ -14,6 +14,9 @@ from starmart.llm.encoders import tokenizer_file
 from starmart.llm.queries import GOOD
 from starmart.session import scratch_path
 
+# Passages of so many words are taken out where they occur more than once.
+REPEATED_WORDS = 51
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -29,16 +32,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out passages that occur more than once, and documents of which nothing is left.
+    """Take out passages of over 50 words or of 400 bytes that occur more than once, and documents of which nothing is left.
 
+    The limit in bytes is for texts that put no white space between words.
     A cut inside a character leaves bytes that are no text; these are dropped, as are replacement characters.
     """
-    cut = repeated_text.remove_repeated(docs)
+    cut = repeated_text.remove_repeated(docs, words=REPEATED_WORDS)
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.size("removed") > 0, left).otherwise(F.col("text"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text").cast("long"))
                                                     .otherwise(F.col("n_chars")))
-            .where((F.size("removed") == 0) | (F.length("text") > 0)).select(*docs.columns))
+            .where((F.size("removed") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

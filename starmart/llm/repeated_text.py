@@ -28,6 +28,8 @@ from starmart.llm.stored import stored
 
 # Groups up to this size compare each member with each other one.
 PAIRWISE = 16
+# Bytes that stand for a word where passages are measured in words.
+WORD = 8
 
 RUNS = T.StructType([T.StructField("target", T.LongType()), T.StructField("shared", T.ArrayType(T.IntegerType())),
                      T.StructField("rests", T.ArrayType(T.BinaryType())), T.StructField("befores", T.ArrayType(T.BinaryType())),
@@ -36,20 +38,40 @@ RANGES = T.StructType([T.StructField("doc", T.LongType()), T.StructField("start"
                        T.StructField("stop", T.LongType())])
 
 
-def _utf8(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "surrogatepass")
+def _utf8(text: str | bytes | None) -> bytes:
+    return text if isinstance(text, bytes) else (text or "").encode("utf-8", "surrogatepass")
 
 
-def anchors(text: bytes, span: int) -> tuple[np.ndarray, np.ndarray]:
+def _half(span: int, unit: int) -> int:
+    """Length of an anchor: half the span in whole units."""
+    return span // 2 // unit * unit
+
+
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and stop; they end at ASCII white space."""
+    data = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], (data == 32) | ((data >= 9) & (data <= 13)), [True]])))
+    return edges[::2], edges[1::2]
+
+
+def _word_codes(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the hashes of its words, ``WORD`` bytes each."""
+    for b in source:
+        for part in (b.slice(at, 500) for at in range(0, b.num_rows, 500)):
+            codes = [substring_hashes(t, *word_places(t)).tobytes() for t in map(_utf8, part.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(codes, pa.binary())], names=["doc", "codes"])
+
+
+def anchors(text: bytes, span: int, unit: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors, strings of half the span: the smallest of each window, the first of equals."""
-    k = span // 2
+    k = _half(span, unit)
     if len(text) < span:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    starts = np.arange(len(text) - k + 1)
+    starts = np.arange(0, len(text) - k + 1, unit)
     hashes = substring_hashes(text, starts, starts + k)
-    # The least of each window of span - k + 1 hashes: running minima within blocks of that
-    # size, from both ends, with the place of the first hash that has the minimum.
-    width = span - k + 1
+    # The least of all hashes in a window of the span: running minima within blocks of as many
+    # hashes, from both ends, with the place of the first hash that has the minimum.
+    width = (span - k) // unit + 1
     padded = np.full(-(-len(hashes) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     padded[:len(hashes)] = hashes
     blocks, place = padded.reshape(-1, width), np.arange(len(padded)).reshape(-1, width)
@@ -64,10 +86,10 @@ def anchors(text: bytes, span: int) -> tuple[np.ndarray, np.ndarray]:
     ends = slice(width - 1, width - 1 + n)
     places = np.where(after.reshape(-1)[:n] <= upto.reshape(-1)[ends], first_after[:n], first_upto[ends])
     places = places[np.concatenate([[True], places[1:] != places[:-1]])]
-    return places, hashes[places]
+    return places * unit, hashes[places]
 
 
-def _anchor_rows(span: int):
+def _anchor_rows(span: int, unit: int):
     """Per document a row for its whole text (place -1) and one per anchor."""
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +100,7 @@ def _anchor_rows(span: int):
                 for doc, text in zip(part.column(0).to_pylist(), map(_utf8, part.column(1).to_pylist())):
                     if doc is None or len(text) < span:
                         continue
-                    where, found = anchors(text, span)
+                    where, found = anchors(text, span, unit)
                     whole = substring_hashes(text, np.array([0]), np.array([len(text)]))
                     docs.append(np.full(len(where) + 1, doc))
                     places += [np.array([-1]), where]
@@ -91,9 +113,9 @@ def _anchor_rows(span: int):
     return run
 
 
-def _runs(span: int, targets: int):
+def _runs(span: int, unit: int, targets: int):
     """Sorted, front-coded suffixes at the anchors of a batch of documents, one run per target."""
-    k = span // 2
+    k = _half(span, unit)
 
     def run(source: Iterator[pa.RecordBatch]):
         for b in source:
@@ -112,11 +134,12 @@ def _runs(span: int, targets: int):
     return run
 
 
-def repeated_around(shared: list[int], befores: list[bytes], lengths: list[int], span: int) -> list[tuple[int, int] | None]:
+def repeated_around(shared: list[int], befores: list[bytes], lengths: list[int], span: int,
+                    unit: int = 1) -> list[tuple[int, int] | None]:
     """For members of a group with the same anchor: bytes left and right of its start that are repeated, or None.
 
     ``shared`` is what each suffix shares with the one before in sorted order. A string of ``span`` bytes
-    around the anchor is repeated if another member has the same bytes on both sides.
+    around the anchor is repeated if another member has the same bytes on both sides. Only whole units count.
     """
     m = len(befores)
     back = [b[::-1] for b in befores]
@@ -126,17 +149,17 @@ def repeated_around(shared: list[int], befores: list[bytes], lengths: list[int],
             r = lengths[i]
             for j in range(i + 1, m):
                 r = min(r, shared[j])
-                both = shared_prefix(back[i], back[j])
-                if both + r >= span:
+                both, after = (n - n % unit for n in (shared_prefix(back[i], back[j]), r))
+                if both + after >= span:
                     for x in (i, j):
-                        left[x], right[x] = max(left[x], both), max(right[x], r)
+                        left[x], right[x] = max(left[x], both), max(right[x], after)
     else:
         # The same by classes: members with equal bytes on the left and on the right of each possible start.
         order = sorted(range(m), key=back.__getitem__)
         apart = np.array([0] + [shared_prefix(back[a], back[b]) for a, b in zip(order, order[1:])])
         size, back_size = np.array(lengths), np.array([len(b) for b in back])
         shared_right = np.array([0, *shared[1:]])
-        for before in range(span - span // 2 + 1):
+        for before in range(0, span - _half(span, unit) + 1, unit):
             able = np.flatnonzero((back_size >= before) & (size >= span - before))
             if len(able) < 2:
                 continue
@@ -150,12 +173,13 @@ def repeated_around(shared: list[int], befores: list[bytes], lengths: list[int],
     return [(int(a), int(b)) if a >= 0 else None for a, b in zip(left, right)]
 
 
-def _merged(span: int):
-    k = span // 2
+def _merged(span: int, unit: int):
+    k = _half(span, unit)
 
     def ranges(group: list) -> Iterator[tuple[int, int, int]]:
         if len(group) > 1:
-            found = repeated_around([g[0] for g in group], [g[2][0] for g in group], [len(g[1]) for g in group], span)
+            found = repeated_around([g[0] for g in group], [g[2][0] for g in group], [len(g[1]) for g in group],
+                                    span, unit)
             for (_, _, (_, doc, at)), r in zip(group, found):
                 if r:
                     yield doc, at - r[0], at + r[1]
@@ -182,15 +206,16 @@ def _merged(span: int):
     return run
 
 
-def repeated_ranges(docs: DataFrame, span: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_ranges(docs: DataFrame, span: int = 400, key: str = "doc_id", text: str = "text", unit: int = 1) -> DataFrame:
     """(doc, start, stop) of byte ranges covered by strings of ``span`` bytes that also start anywhere else.
 
     Ranges of a document may overlap. Positions are bytes of the UTF-8 text; matches never cross
-    documents. Keys must be unique; rows with a null key are left out.
+    documents. Keys must be unique; rows with a null key are left out. A binary text may consist of units of
+    ``unit`` bytes, of which the span is a multiple: strings then start at whole units only.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), text)
     same = Window.partitionBy("hash")
-    found = stored(rows.mapInArrow(_anchor_rows(span), "doc long, place long, hash long")
+    found = stored(rows.mapInArrow(_anchor_rows(span, unit), "doc long, place long, hash long")
                         .withColumn("_n", F.count(F.lit(1)).over(same)).withColumn("first", F.min("doc").over(same))
                         .where("_n > 1"))
     # Copies of a whole text are repeated all over; one of them stands for all against other texts.
@@ -200,9 +225,9 @@ def repeated_ranges(docs: DataFrame, span: int = 400, key: str = "doc_id", text:
     per_doc = stored(again.groupBy("doc").agg(F.collect_list(F.struct("place", "hash")).alias("anchors")))
     targets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (rows.join(per_doc, "doc").select("doc", text, "anchors")
-            .mapInArrow(lambda source: batches(_runs(span, targets)(source), RUNS, 200), RUNS))
+            .mapInArrow(lambda source: batches(_runs(span, unit, targets)(source), RUNS, 200), RUNS))
     around = (runs.repartition("target").sortWithinPartitions("target")
-              .mapInArrow(lambda source: batches(_merged(span)(source), RANGES), RANGES))
+              .mapInArrow(lambda source: batches(_merged(span, unit)(source), RANGES), RANGES))
     whole = (copies.join(rows, "doc").select("doc", F.lit(0).cast("long").alias("start"),
                                              F.octet_length(text).cast("long").alias("stop")))
     return around.unionByName(whole)
@@ -220,24 +245,40 @@ def _cut(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, list[tuple[
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), [(a, b) for a, b in runs]
 
 
-def remove_repeated(docs: DataFrame, span: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _byte_ranges(text: bytes, found: list | None) -> list[tuple[int, int]]:
+    """Found ranges as bytes of the text; those of words are given by the numbers of their words."""
+    ranges = [(r["start"], r["stop"]) for r in found or () if not r["words"]]
+    if len(ranges) < len(found or ()):
+        starts, stops = word_places(text)
+        ranges += [(int(starts[r["start"]]), int(stops[r["stop"] - 1])) for r in found if r["words"]]
+    return ranges
+
+
+def remove_repeated(docs: DataFrame, span: int = 400, key: str = "doc_id", text: str = "text",
+                    words: int | None = None) -> DataFrame:
     """The rows of ``docs`` with ``kept``, the bytes left of the text, and ``removed``, the runs taken out.
 
     Every byte covered by a string of ``span`` bytes that also starts anywhere else in the table is
-    removed, in all places; what counts is the input, not what is left. A removal may cut a character in
-    two, so ``kept`` is binary. A null text counts as empty; rows with a null key keep their text. Keys must be unique.
+    removed, in all places; what counts is the input, not what is left. With ``words``, so is every run of that
+    many words that occurs anywhere else, however short in bytes and whatever the white space between them
+    (but for collisions of 64-bit hashes of words). A removal may cut a character in two, so ``kept`` is binary. A null text counts as empty; rows with a null key keep their text. Keys must be unique.
     Columns called ``kept`` or ``removed`` are replaced.
     """
     others = [c for c in docs.columns if c not in ("kept", "removed")]
-    spans = stored(repeated_ranges(docs, span, key, text).groupBy("doc").agg(
-        F.collect_set(F.struct("start", "stop")).alias("_ranges")).withColumnRenamed("doc", "_doc"))
+    ranges = repeated_ranges(docs, span, key, text).withColumn("words", F.lit(False))
+    if words:
+        codes = docs.select(F.col(key).cast("long").alias("doc"), text).mapInArrow(_word_codes, "doc long, codes binary")
+        ranges = ranges.unionByName(repeated_ranges(codes, words * WORD, "doc", "codes", WORD).select(
+            "doc", *((F.col(c) / WORD).cast("long").alias(c) for c in ("start", "stop")), F.lit(True).alias("words")))
+    spans = stored(ranges.groupBy("doc").agg(
+        F.collect_set(F.struct("start", "stop", "words")).alias("_ranges")).withColumnRenamed("doc", "_doc"))
     made = [T.StructField("kept", T.BinaryType()), T.StructField("removed", T.ArrayType(T.StructType(
         [T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])))]
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in source:
-            done = [_cut(_utf8(t), [(r["start"], r["stop"]) for r in found or ()])
-                    for t, found in zip(b.column(others.index(text)).to_pylist(), b.column(len(others)).to_pylist())]
+            done = [_cut(t, _byte_ranges(t, found)) for t, found in zip(
+                map(_utf8, b.column(others.index(text)).to_pylist()), b.column(len(others)).to_pylist())]
             removed = [[{"start": x, "stop": y} for x, y in runs] for _, runs in done]
             kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
