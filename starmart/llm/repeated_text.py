@@ -5,10 +5,16 @@ are chosen by content: of all half-length strings in a window of the wanted
 length, the one with the smallest hash. Equal passages choose equal anchors, so only
 anchors whose string occurs again can lie in a repeated passage:
 
-1. a shuffle on anchor hashes finds those that occur again;
-2. each task sorts the suffixes at its anchors and sends them as front-coded runs;
-3. loser trees merge the runs; what neighbours share to the right, and to the left
+1. counts of anchor hashes give those that occur again;
+2. anchors with equal surroundings are repeated as far as these reach, and one of them
+   stands for all against others;
+3. each task sorts the suffixes at its anchors and sends them as front-coded runs;
+4. loser trees merge the runs; what neighbours share to the right, and to the left
    of the anchor, gives the repeated range around it.
+
+An anchor that still has many different surroundings, as at the edges of a very common passage,
+skips the last two steps: all strings of the wanted length around it are counted by their hashes
+instead, so that no task needs to hold them together.
 """
 
 from __future__ import annotations
@@ -17,17 +23,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.arrow_rows import batches
-from starmart.llm.byte_hash import substring_hashes
+from starmart.llm.byte_hash import mixed, substring_hashes
 from starmart.llm.suffix_runs import front_code, merge_runs, shared_prefix
 from starmart.llm.stored import stored
 
 # Groups up to this size compare each member with each other one.
 PAIRWISE = 16
+# Groups over this size are not brought together; the strings around their anchors are counted.
+LARGE_GROUP = 2_000
+# Suffixes that are merged at a time, on average.
+MERGED_ROWS = 20_000
 # Bytes that stand for a word where passages are measured in words.
 WORD = 8
 
@@ -90,25 +100,49 @@ def anchors(text: bytes, span: int, unit: int = 1) -> tuple[np.ndarray, np.ndarr
 
 
 def _anchor_rows(span: int, unit: int):
-    """Per document a row for its whole text (place -1) and one per anchor."""
+    """A row per anchor: its place, the bytes from there that a string of the span around it can reach, and hashes of
+    the anchor and of all that such strings can reach on both sides."""
+    k = _half(span, unit)
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in source:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
-                docs, places, hashes = [], [], []
+                docs, places, reach, hashes, around = [], [], [], [], []
                 for doc, text in zip(part.column(0).to_pylist(), map(_utf8, part.column(1).to_pylist())):
                     if doc is None or len(text) < span:
                         continue
                     where, found = anchors(text, span, unit)
-                    whole = substring_hashes(text, np.array([0]), np.array([len(text)]))
-                    docs.append(np.full(len(where) + 1, doc))
-                    places += [np.array([-1]), where]
-                    hashes += [whole, found]
+                    first, stop = np.maximum(where + k - span, 0), np.minimum(where + span, len(text))
+                    docs.append(np.full(len(where), doc))
+                    places.append(where)
+                    reach.append(stop - where)
+                    hashes.append(found)
+                    around.append(mixed(substring_hashes(text, first, stop) + (where - first).astype(np.uint64)))
                 if docs:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(docs)), pa.array(np.concatenate(places).astype(np.int64)),
-                         pa.array(np.concatenate(hashes).view(np.int64))], names=["doc", "place", "hash"])
+                        [pa.array(np.concatenate(c)) for c in (docs, places, reach)]
+                        + [pa.array(np.concatenate(c).view(np.int64)) for c in (hashes, around)],
+                        names=["doc", "place", "reach", "hash", "around"])
+
+    return run
+
+
+def _strings(span: int, unit: int):
+    """For each wanted anchor all strings of the span around it: where they start, and a hash of string and anchor's place in it."""
+    k = _half(span, unit)
+
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in source:
+            for doc, text, found in zip(*(b.column(i).to_pylist() for i in range(3))):
+                text = _utf8(text)
+                for at in range(0, len(found), 500):
+                    places = [a["place"] for a in found[at:at + 500]]
+                    starts = [np.arange(max(0, p + k - span), min(p, len(text) - span) + 1, unit) for p in places]
+                    place, start = np.repeat(places, [len(x) for x in starts]), np.concatenate(starts)
+                    hashes = mixed(substring_hashes(text, start, start + span) + (place - start).astype(np.uint64))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), doc)), pa.array(place), pa.array(start),
+                                                      pa.array(hashes.view(np.int64))], names=["doc", "place", "start", "string"])
 
     return run
 
@@ -206,6 +240,29 @@ def _merged(span: int, unit: int):
     return run
 
 
+def _with_anchors(rows: DataFrame, text: str, members: DataFrame) -> DataFrame:
+    """Documents with the anchors of theirs that are among ``members``."""
+    per_doc = stored(members.groupBy("doc").agg(F.collect_list(F.struct("place", "hash")).alias("anchors")))
+    return rows.join(per_doc, "doc").select("doc", text, "anchors")
+
+
+def _merged_ranges(rows: DataFrame, text: str, members: DataFrame, span: int, unit: int, targets: int) -> DataFrame:
+    """Repeated ranges around the anchors of ``members``, by merging their suffixes; each group meets in one task."""
+    runs = _with_anchors(rows, text, members).mapInArrow(
+        lambda source: batches(_runs(span, unit, targets)(source), RUNS, 200), RUNS)
+    return (runs.repartition("target").sortWithinPartitions("target")
+            .mapInArrow(lambda source: batches(_merged(span, unit)(source), RANGES), RANGES))
+
+
+def _counted_ranges(rows: DataFrame, text: str, members: DataFrame, span: int, unit: int) -> DataFrame:
+    """The same by counting all strings around the anchors, for groups of any size."""
+    strings = _with_anchors(rows, text, members).mapInArrow(_strings(span, unit), "doc long, place long, start long, string long")
+    again = stored(strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string"))
+    # All strings of an anchor hold it, so they cover one range.
+    return (strings.join(again, "string", "left_semi").groupBy("doc", "place")
+            .agg(F.min("start").alias("start"), (F.max("start") + span).alias("stop")).drop("place"))
+
+
 def repeated_ranges(docs: DataFrame, span: int = 400, key: str = "doc_id", text: str = "text", unit: int = 1) -> DataFrame:
     """(doc, start, stop) of byte ranges covered by strings of ``span`` bytes that also start anywhere else.
 
@@ -214,23 +271,22 @@ def repeated_ranges(docs: DataFrame, span: int = 400, key: str = "doc_id", text:
     ``unit`` bytes, of which the span is a multiple: strings then start at whole units only.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), text)
-    same = Window.partitionBy("hash")
-    found = stored(rows.mapInArrow(_anchor_rows(span, unit), "doc long, place long, hash long")
-                        .withColumn("_n", F.count(F.lit(1)).over(same)).withColumn("first", F.min("doc").over(same))
-                        .where("_n > 1"))
-    # Copies of a whole text are repeated all over; one of them stands for all against other texts.
-    copies = found.where("place < 0")
-    others = found.where("place >= 0").join(copies.where("first < doc").select("doc"), "doc", "left_anti")
-    again = others.withColumn("_n", F.count(F.lit(1)).over(same)).where("_n > 1")
-    per_doc = stored(again.groupBy("doc").agg(F.collect_list(F.struct("place", "hash")).alias("anchors")))
-    targets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = (rows.join(per_doc, "doc").select("doc", text, "anchors")
-            .mapInArrow(lambda source: batches(_runs(span, unit, targets)(source), RUNS, 200), RUNS))
-    around = (runs.repartition("target").sortWithinPartitions("target")
-              .mapInArrow(lambda source: batches(_merged(span, unit)(source), RANGES), RANGES))
-    whole = (copies.join(rows, "doc").select("doc", F.lit(0).cast("long").alias("start"),
-                                             F.octet_length(text).cast("long").alias("stop")))
-    return around.unionByName(whole)
+    found = stored(rows.mapInArrow(_anchor_rows(span, unit), "doc long, place long, reach long, hash long, around long"))
+    common = stored(found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
+    again = stored(found.join(common, "hash", "left_semi"))
+    kinds = stored(again.groupBy("around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place", "hash")).alias("one"))
+                   .select("around", "n", "one.*"))
+    equal = again.join(kinds.where("n > 1").select("around"), "around", "left_semi").select(
+        "doc", F.greatest(F.col("place") + _half(span, unit) - span, F.lit(0)).alias("start"),
+        (F.col("place") + F.col("reach")).alias("stop"))
+
+    groups = stored(kinds.groupBy("hash").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
+    members = kinds.join(groups, "hash").select("doc", "place", "hash", "members")
+    small = F.col("members") <= LARGE_GROUP
+    n_small, n_large = groups.agg(*(F.coalesce(F.sum(F.when(x, F.col("members"))), F.lit(0)) for x in (small, ~small))).first()
+    targets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_small // MERGED_ROWS)
+    ranges = equal.unionByName(_merged_ranges(rows, text, members.where(small), span, unit, targets))
+    return ranges.unionByName(_counted_ranges(rows, text, members.where(~small), span, unit)) if n_large else ranges
 
 
 def _cut(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:

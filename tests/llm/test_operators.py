@@ -164,7 +164,9 @@ def test_merging_runs_gives_sorted_suffixes():
         assert out == sorted(itertools.chain(*runs))
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("large", [2_000, 5, 0])
+def test_repeated_passages(spark, monkeypatch, large):
+    monkeypatch.setattr(repeated_text, "LARGE_GROUP", large)
     rng, span = random.Random(5), 40
     passages = ["".join(rng.choices("abcdé ", k=rng.randint(10, 90))) for _ in range(9)] + ["a" * 60, "ab" * 40]
     rows = []
@@ -188,6 +190,24 @@ def test_repeated_passages(spark):
     assert got[None] == b"a" * 90
 
 
+def test_common_passage_is_not_merged_in_one_task(spark, monkeypatch):
+    rng, merge, sizes = random.Random(6), repeated_text._merged_ranges, []
+
+    def watched(rows, text, members, *rest):
+        sizes.append(max((r["count"] for r in members.groupBy("hash").count().collect()), default=0))
+        return merge(rows, text, members, *rest)
+
+    monkeypatch.setattr(repeated_text, "LARGE_GROUP", 50)
+    monkeypatch.setattr(repeated_text, "_merged_ranges", watched)
+    own = lambda letters: "".join(rng.choices(letters, k=300))
+    passage = own("abcdefgh") + own("abcdefgh")
+    docs = spark.createDataFrame([(i, own("ijklmnop") + "<" + passage + ">" + own("ijklmnop")) for i in range(300)], "doc_id long, text string")
+    for r in repeated_text.remove_repeated(docs).collect():
+        # Neighbouring characters may be the same by chance in two documents.
+        assert not set(bytes(r.kept).decode()) & set(passage) and len(r.kept) > 580
+    assert sizes and max(sizes) <= 50
+
+
 def test_quality_on_held_out_documents(spark, sf001):
     docs, labels = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
