@@ -236,6 +236,26 @@ def test_tool_calls(spark):
     assert rows["f"].problems == ["not a JSON object"] and rows["g"].problems == ["unknown tool"]
 
 
+def test_chat_lines_leave_nothing_out(spark):
+    # Made-up chat with a repeated call id, a call without id, and results that are late or belong to no call.
+    call = lambda i, x: {"id": i, "name": "add", "arguments": f'{{"x":{x}}}', "after": []}
+    said = [(1, 0, "system", "be brief", None, None), (1, 1, "user", "add", None, None),
+            (1, 2, "assistant", None, [call("a", 1), call(None, 2)], None), (1, 3, "tool", "3", None, "a"),
+            (1, 4, "tool", "late", None, "a"), (1, 5, "tool", "lost", None, "zz"), (1, 6, "tool", "whose", None, None),
+            (1, 7, "assistant", "again", [call("a", 5)], None), (None, 0, "assistant", "", [call("a", 6)], None)]
+    messages = spark.createDataFrame(said, "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,"
+                                           "name:string,arguments:string,after:array<string>>>, tool_call_id string")
+    tools = spark.createDataFrame([("add", [("x", "integer", True)])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
+    rows = tool_calls.chat_lines(messages, tools).collect()
+    assert [(r.conv_id, r.turn, r.part, r.problems) for r in rows] == [
+        (None, 0, 0, []), (None, 0, 1, ["call without conversation"]), (1, 0, 0, []), (1, 1, 0, []), (1, 2, 0, []), (1, 2, 1, []),
+        (1, 2, 2, ["call without id"]), (1, 3, 0, []), (1, 4, 0, ["repeated result"]), (1, 5, 0, ["result without call"]),
+        (1, 6, 0, ["result without call id"]), (1, 7, 0, []), (1, 7, 1, ["repeated call id"])]
+    assert rows[2].line == '{"conv_id":1,"role":"system","text":"be brief","tool_call_id":null}'
+    assert rows[5].line == '{"arguments":{"x":1},"call_id":"a","conv_id":1,"name":"add","result":"3"}' and rows[5].answered
+    assert rows[12].line == '{"arguments":{"x":5},"call_id":"a","conv_id":1,"name":"add","result":null}' and not rows[12].answered
+
+
 @pytest.mark.parametrize("job", [lambda d: ngram_join.link_similar_documents(d), lambda d: repeated_text.remove_repeated(d),
                                  lambda d: packing.token_pieces(d, tokenizer_file("byte_bpe_50k.json"), 0)])
 def test_empty_tables(spark, job):
