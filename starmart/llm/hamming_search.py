@@ -24,14 +24,16 @@ MASK = (1 << SEGMENT_BITS) - 1
 def sign_code(vector: Column) -> Column:
     """64-bit code of a vector: bit i is set where component i is positive.
 
-    Null for a null or empty vector, one with more than 64 components or with null or NaN ones.
+    Null for a null or empty vector or one with null or NaN components. One with more than 64 components
+    has no such code and raises an error.
     """
     bits = F.aggregate(vector, F.struct(F.lit(0).alias("i"), F.lit(0).cast("long").alias("code")),
                        lambda s, x: F.struct((s["i"] + 1).alias("i"), s["code"].bitwiseOR(
                            F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), s["i"]))
                            .otherwise(F.lit(0).cast("long"))).alias("code")), lambda s: s["code"])
     odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x))
-    return F.when(F.size(vector).between(1, CODE_BITS) & ~F.coalesce(odd, F.lit(False)), bits)
+    wide = F.raise_error(F.lit(f"vectors may have {CODE_BITS} components at most")).cast("long")
+    return F.when(F.size(vector) > CODE_BITS, wide).when((F.size(vector) > 0) & ~F.coalesce(odd, F.lit(False)), bits)
 
 
 def _segment(code: Column, i: int) -> Column:

@@ -151,6 +151,14 @@ def test_nearest_codes(spark):
             assert [x[1:] for x in sorted(got[q])] == best
 
 
+def test_sign_code_refuses_wide_vectors(spark):
+    code = lambda *vectors: [r[0] for r in spark.createDataFrame([(v,) for v in vectors], "v array<double>")
+                             .select(hamming_search.sign_code(F.col("v"))).collect()]
+    assert code([1.0, -1.0, 2.0], [1.0] * 64, [], None, [None]) == [5, -1, None, None, None]
+    with pytest.raises(Exception, match="64 components at most"):
+        code([1.0] * 65)
+
+
 def test_merging_runs_gives_sorted_suffixes():
     rng = random.Random(5)
     for _ in range(100):
