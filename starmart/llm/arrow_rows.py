@@ -37,6 +37,13 @@ def values(column: pa.Array) -> list:
     return [numbers[a:b] for a, b in zip(ends, ends[1:])]
 
 
+def slices(source: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, which bounds what a task holds as Python objects."""
+    for b in source:
+        for at in range(0, b.num_rows, rows):
+            yield b.slice(at, rows)
+
+
 def with_columns(column: str, new: T.StructType, make: Callable[[list], list[list]], rows: int = 500):
     """A ``mapInArrow`` function replacing the first column, ``column``, by new ones made from its values.
 
@@ -46,7 +53,7 @@ def with_columns(column: str, new: T.StructType, make: Callable[[list], list[lis
     fields = list(to_arrow_schema(new))
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in (part.slice(at, rows) for part in source for at in range(0, part.num_rows, rows)):
+        for b in slices(source, rows):
             made = make(values(b.column(0)))
             arrays = [b.column(i) for i in range(1, b.num_columns)]
             arrays += [pa.array(v, f.type) for v, f in zip(made, fields)]

@@ -21,7 +21,7 @@ from functools import lru_cache
 ID_BYTES = 4  # ids travel as little-endian unsigned 32-bit integers
 
 # Words kept per worker; about 150 bytes each.
-MAX_WORDS = 1_500_000
+MAX_WORDS = 200_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,31 +30,32 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordTable(dict):
-    """Results by word, made on first use; beyond ``most`` the half met first stays, which has the frequent words."""
+    """Results by word, made on first use. Of a full table the words used lately stay, at most ``most`` in all."""
 
     def __init__(self, make: Callable[[str], object], most: int = MAX_WORDS):
-        self.make, self.most = make, most
+        self.make, self.most, self.older = make, most, {}
 
     def __missing__(self, word: str):
-        made = self[word] = self.make(word)
+        made = self[word] = self.older[word] if word in self.older else self.make(word)
         return made
 
     def of(self, words: list[str]) -> Iterator:
         """The results of a list of words."""
-        if len(self) > self.most:
-            while len(self) > self.most // 2:
-                self.popitem()
+        if len(self) > self.most // 2:
+            self.older = dict(self)
+            self.clear()
         return map(self.__getitem__, words)
 
 
 def spaced_words(text: str) -> list[str] | None:
     """Words with the space or line end before them, or None if other white space or runs of it occur."""
-    if text[0] in " \n" or text[-1] in " \n" or any(run in text for run in ("  ", "\n\n", " \n", "\n ")):
+    if text[0] == "\n" or text[-1] in " \n" or any(run in text for run in ("  ", "\n\n", " \n", "\n ")):
         return None
-    words = text.replace("\n", " \n").split(" ")
+    led = text[0] == " "
+    words = text[led:].replace("\n", " \n").split(" ")
     if len(text.split()) != len(words):
         return None
-    words[1:] = [w if w[0] == "\n" else " " + w for w in words[1:]]
+    words[1 - led:] = [w if w[0] == "\n" else " " + w for w in words[1 - led:]]
     return words
 
 
@@ -111,26 +112,37 @@ class JsonTokenizer:
         return out
 
 
-class PieceCounter:
-    """Numbers of sentencepiece tokens of whole texts."""
+class PieceTokenizer:
+    """Ids of a sentencepiece model for whole texts, without begin and end tokens, as bytes per text."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         self.pieces = SentencePieceProcessor(model_file=path)
         # Spaces become "▁". If no piece holds one after another character,
-        # no merge crosses the start of a word and words can be counted alone.
+        # no merge crosses the start of a word and words can be encoded alone.
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.by_word = not any("▁" in n.lstrip("▁") for n in names)
-        self.words = WordTable(lambda word: len(self.pieces.encode(word)))
+        self.words = WordTable(self._library)
+        self.lengths = WordTable(lambda word: len(self.pieces.encode(word)))
+
+    def _library(self, text: str) -> bytes:
+        return array("I", self.pieces.encode(text)).tobytes()
+
+    def _words(self, text: str | None) -> list[str] | None:
+        """The words of a text, or None if it must be encoded whole."""
+        words = text.split(" ") if text and self.by_word and "▁" not in text else [""]
+        return None if "" in words else words
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text (None: empty) as little-endian unsigned 32-bit integers."""
+        return [self._library(text or "") if (words := self._words(text)) is None else b"".join(self.words.of(words))
+                for text in texts]
 
     def count(self, texts: list[str | None]) -> list[int]:
-        """Tokens of each text (None: empty) without begin and end tokens."""
-        out = []
-        for text in texts:
-            words = text.split(" ") if text and self.by_word and "▁" not in text else [""]
-            out.append(len(self.pieces.encode(text or "")) if "" in words else sum(self.words.of(words)))
-        return out
+        """Tokens of each text (None: empty)."""
+        return [len(self.pieces.encode(text or "")) if (words := self._words(text)) is None else sum(self.lengths.of(words))
+                for text in texts]
 
 
 @lru_cache(maxsize=4)
@@ -140,5 +152,5 @@ def json_tokenizer(path: str) -> JsonTokenizer:
 
 
 @lru_cache(maxsize=4)
-def piece_counter(path: str) -> PieceCounter:
-    return PieceCounter(path)
+def piece_tokenizer(path: str) -> PieceTokenizer:
+    return PieceTokenizer(path)

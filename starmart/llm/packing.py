@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.arrow_rows import batches
+from starmart.llm.arrow_rows import batches, slices
 from starmart.llm.encoders import ID_BYTES, json_tokenizer
 from starmart.session import scratch_path
 
@@ -169,7 +169,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = S
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(source):
-        for b in source:
+        for b in slices(source):
             for k, ids in zip(b.column(0).to_pylist(), json_tokenizer(tokenizer).encode(b.column(1).to_pylist())):
                 ids += end
                 n = len(ids) // ID_BYTES
@@ -178,4 +178,4 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = S
                     start = max(0, stop - capacity)
                     yield k, piece, start, stop - start, ids[start * ID_BYTES:stop * ID_BYTES]
 
-    return docs.select(key, text).mapInArrow(lambda source: batches(cut(source), schema, 4_000), schema)
+    return docs.select(key, text).mapInArrow(lambda source: batches(cut(source), schema, 1_000), schema)

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.arrow_rows import batches
+from starmart.llm.arrow_rows import batches, slices
 from starmart.llm.encoders import json_tokenizer
 from starmart.llm.packed_ids import PackedIds, pack
 
-# A file is closed beyond this many ids, about 100 MB.
-FILE_IDS = 1 << 26
+# A file is closed beyond this many ids, about 8 MB; a file is read as one row.
+FILE_IDS = 1 << 22
 # Ids unpacked at once when reading.
 READ_IDS = 1 << 20
 
@@ -67,7 +67,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
         end = array("I", [] if end_id is None else [end_id]).tobytes()
         held = 0
-        for b in source:
+        for b in slices(source):
             for k, row in zip(b.column(0).to_pylist(), json_tokenizer(tokenizer).encode(b.column(1).to_pylist())):
                 ids.append(row + end)
                 lengths.append(len(ids[-1]) // 4)

@@ -10,9 +10,9 @@ from tokenizers import Tokenizer
 
 from starmart.llm import packed_ids
 from starmart.llm.byte_bpe import SPLIT_PATTERN, byte_bpe
-from starmart.llm.encoders import WordTable, json_tokenizer, piece_counter, tokenizer_file
+from starmart.llm.encoders import WordTable, json_tokenizer, piece_tokenizer, tokenizer_file
 
-ODD = ["", None, " ", "a", " a", "a ", "a  b", "\n", "a\n\nb", "a \nb", "it's 'tis", "a\tb,c. d.", "É. é,", "Σ. ΑΣ.", "İ. x",
+ODD = ["", None, " ", "a", " a", " a b", " \n", " a\nb", "a ", "a  b", "\n", "a\n\nb", "a \nb", "it's 'tis", "a\tb,c. d.", "É. é,", "Σ. ΑΣ.", "İ. x",
        "<|endoftext|> a<|endoftext|>", "a.\x1cb", "a\x85b", "日本。語,", "▁a b▁ c", "a​b.", "a" * 3000, "=-" * 500]
 
 
@@ -30,9 +30,11 @@ def test_json_tokenizer_gives_the_ids_of_the_library(name):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
-def test_piece_counts_equal_the_library():
-    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
-    assert piece_counter(tokenizer_file("piece_bpe_32k.model")).count(texts()) == [len(library.encode(t or "")) for t in texts()]
+def test_pieces_equal_the_library():
+    name = tokenizer_file("piece_bpe_32k.model")
+    ids = [sentencepiece.SentencePieceProcessor(model_file=name).encode(t or "") for t in texts()]
+    assert piece_tokenizer(name).count(texts()) == [len(i) for i in ids]
+    assert [np.frombuffer(row, "<u4").tolist() for row in piece_tokenizer(name).encode(texts())] == ids
 
 
 def test_longest_match_encoding_equals_the_merge_loop_and_decodes():
@@ -51,7 +53,10 @@ def test_packed_ids_round_trip(n):
     assert (read.ids(0, n) == ids).all() and (read.ids(n // 3, n // 2) == ids[n // 3:n // 2]).all()
 
 
-def test_a_full_word_table_keeps_the_words_met_first_and_stays_right():
-    table = WordTable(len, most=4)
-    assert list(table.of(["a", "bb", "ccc", "dd", "eeeee"])) == [1, 2, 3, 2, 5]
-    assert list(table.of(["ccc", "a"])) == [3, 1] and list(table) == ["a", "bb", "ccc"]
+def test_a_full_word_table_keeps_the_words_used_lately():
+    made = []
+    table = WordTable(lambda w: made.append(w) or len(w), most=4)
+    for words in (["a", "bb", "ccc"], ["a"], ["a", "dd", "ee"], ["a", "ccc"]):
+        assert list(table.of(words)) == [len(w) for w in words]
+        assert len(table) + len(table.older) <= 4 + len(words)
+    assert made == ["a", "bb", "ccc", "dd", "ee", "ccc"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import hamming_search, ngram_join, packing, quality, repeated_text, token_files, tool_calls, vector_dedup
 from starmart.llm.components import connected_components
-from starmart.llm.encoders import json_tokenizer, piece_counter, tokenizer_file
+from starmart.llm.encoders import json_tokenizer, piece_tokenizer, tokenizer_file
 from starmart.llm.suffix_runs import front_code, merge_runs, shared_prefix
 from starmart.llm.token_counts import count_tokens
 
@@ -38,7 +38,7 @@ def roots(keys, linked):
 def test_token_counts_come_from_the_cache(spark, tmp_path):
     model, cache = tokenizer_file("piece_bpe_32k.model"), str(tmp_path / "cache")
     docs = spark.createDataFrame(ROWS, DOCS)
-    want = Counter((r[0], n) for r, n in zip(ROWS, piece_counter(model).count([r[1] for r in ROWS])))
+    want = Counter((r[0], n) for r, n in zip(ROWS, piece_tokenizer(model).count([r[1] for r in ROWS])))
     for _ in range(2):
         assert Counter((r.doc_id, r.n_tokens) for r in count_tokens(docs, model, cache).collect()) == want
         assert spark.read.parquet(cache).count() == 4  # each distinct text once, also after a second run
