@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import byte_bpe, hamming_search, ngram_join, packing, quality, repeated_text, token_files, vector_dedup
+from starmart.llm import (byte_bpe, hamming_search, hard_negatives, ngram_join, packing, quality, repeated_text, token_alignment,
+                          token_files, vector_dedup, warc_archive)
 from starmart.llm.encoders import tokenizer_file
 from starmart.llm.token_counts import count_tokens
 from starmart.session import scratch_path
@@ -88,3 +89,32 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages and read them back: size and digest of each payload, and which record it refers to."""
+    archive = scratch_path(spark, "pages")
+    warc_archive.archive_pages(spark.read.parquet(f"{folder}/pages.parquet"), archive, fetched="2024-01-01T00:00:00Z")
+    field = lambda name: warc_archive.header_field(F.col("header"), name)
+    other = F.regexp_extract(field("WARC-Refers-To"), rf"<{warc_archive.PAGE_ID}(\d+)>", 1).cast("long")
+    return warc_archive.read_archive(spark, archive).select(
+        "page_id", "payload_bytes", F.col("payload_sha1").alias("payload_digest"), field("WARC-Type").alias("record_type"),
+        other.alias("refers_to"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens that two tokenizers make of each document, and tell how usual its token pairs are."""
+    return token_alignment.count_links(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"),
+                                       tokenizer_file("piece_bpe_32k.model"))
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for one vector in a hundred, on components in steps of 1/256.
+
+    One label in seven is moved on by one, so that labels and neighbourhoods differ.
+    """
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").where(hard_negatives.usable(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return hard_negatives.mine_hard_negatives(rows.select("vec_id", label.alias("label"), steps.alias("vector")),
+                                              anchors=F.col("vec_id") % 100 == 0)
