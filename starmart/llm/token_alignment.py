@@ -6,7 +6,7 @@ binary search on each diagonal cuts them into pieces with the same number of end
 belong to. Every piece finds its common ends alone; an end that falls on the border of two pieces is put
 together afterwards.
 
-Texts are aligned in chunks of about a million links. Each chunk keeps a table of its distinct token pairs,
+Texts are aligned in chunks of about a quarter of a million links. Each chunk keeps a table of its distinct token pairs,
 and its links point into it, so what is counted over the corpus and joined back is one row for each
 pair and chunk, not one for each link.
 """
@@ -33,7 +33,7 @@ from starmart.llm.stored import stored
 # Token ends in a piece of the merge path.
 PIECE_ENDS = 1 << 16
 # Links in a chunk of texts; a single text may have more.
-CHUNK_LINKS = 1 << 20
+CHUNK_LINKS = 1 << 18
 
 
 def cut_merge(a: np.ndarray, b: np.ndarray, every: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +203,7 @@ def _chunks(docs: DataFrame, a: str, b: str, key: str, text: str) -> DataFrame:
 
         def close() -> tuple:
             pairs, places, times = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
-            return number, *held, pairs, times, places.astype("<u4").tobytes()
+            return number, *held, pairs, times, places.astype(np.min_scalar_type(len(pairs))).tobytes()
 
         sides = None
         for batch in slices(source):
@@ -249,9 +249,9 @@ def count_links(docs: DataFrame, a: str, b: str, key: str = "doc_id", text: str
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices(source, 1):
             row = dict(zip(batch.schema.names, (c[0] for c in batch.columns)))
-            links = np.frombuffer(row["links"].as_py(), "<u4")
+            n, links = np.array(row["n_links"].as_py(), int), row["links"].as_py()
+            links = np.frombuffer(links, f"<u{len(links) // max(1, n.sum()) or 1}")
             array = lambda name: row[name].values.to_numpy(zero_copy_only=False) if len(links) else np.zeros(0, int)
-            n = np.array(row["n_links"].as_py(), int)
             sums = [np.diff(np.append(0, np.cumsum(array(name).astype(np.int64)[links]))[np.append(0, np.cumsum(n))]).tolist()
                     for name in ("best", "count")]
             yield from zip(row["keys"].as_py(), row["n_a"].as_py(), row["n_b"].as_py(), n.tolist(), n.tolist(), *sums,
