@@ -3,7 +3,8 @@
 A document is the set of its distinct n-grams, ordered by a hash, which is the
 same order for all. The order's range is cut into segments, more than a similar
 pair can have differing n-grams; so at least one whole segment is equal in both,
-and a shuffle on segment hashes brings them together. The sets of each group
+and a shuffle on segment hashes brings them together. There are so many segments that hardly
+ever only empty ones are sure to be equal, so unrelated documents do not meet. The sets of each group
 are then joined in a prefix tree (see ``prefix_tree``):
 
 1. each document with the smallest one of every group it is in, in parts of
@@ -74,7 +75,7 @@ def segment_hashes(grams: np.ndarray, percent: int) -> np.ndarray:
         if n > number and len(grams) * 100 < percent * next_low:
             break
         most = (100 - percent) * 2 * top // (100 + percent)  # n-grams that only one of a similar pair has
-        segments = most + 1
+        segments = most + most // 4 + 3 if most else 1
         place = ((grams >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
         sums, at = np.add.reduceat(mixed(grams), first), place[first]

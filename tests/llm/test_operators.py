@@ -122,6 +122,15 @@ def test_similar_documents(spark):
     assert got[None].component_id is None
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("size", [30, 200, 1000, 5000])
+def test_unrelated_sets_do_not_meet(size, percent):
+    rng = np.random.default_rng(size)
+    grams = lambda: np.unique(rng.integers(0, 2**64, int(size * rng.uniform(1, 1.2)), np.uint64))
+    met = [set(ngram_join.segment_hashes(grams(), percent).tolist()) for _ in range(100)]
+    assert sum(bool(a & b) for a, b in itertools.combinations(met, 2)) <= 5  # of 4,950 pairs
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((40, 16))
