@@ -9,6 +9,7 @@ stopped half way, leaves the same warehouse as one clean run.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -173,6 +174,41 @@ def upsert_retention(wh: W.Warehouse, rows: DataFrame) -> None:
     wh.overwrite_partitions(W.F_RETENTION, merged)
 
 
+def _rows_of(wh: W.Warehouse, table: str, part: str, values: list) -> tuple[DataFrame, list]:
+    """Rows of some partitions and which of these exist."""
+    rows = wh.read(table).where(F.col(part).isin(values))
+    return rows, [r[0] for r in rows.select(part).distinct().collect()]
+
+
+def withdraw_facts(wh: W.Warehouse, dates: list, new_facts: DataFrame, before: DataFrame) -> None:
+    """Take back what an earlier load of business dates wrote, before they are loaded again as ``new_facts``.
+
+    ``before`` holds the facts of these days as they were before any load of the dates. Facts that are
+    neither there nor among the new ones go; those only there get their old values back. Ids stay.
+    """
+    rows, days = _rows_of(wh, W.F_SALES, "date_id", [int(d.strftime("%Y%m%d")) for d in dates])
+    if not days:
+        return
+    new = new_facts.select(*schemas.GRAIN, F.lit(True).alias("_new"))
+    old = before.select(*schemas.GRAIN, F.struct("quantity", "payment_amount").alias("_old"))
+    kept = (rows.join(new, schemas.GRAIN, "left").join(old, schemas.GRAIN, "left")
+            .where(F.col("_new") | F.col("_old").isNotNull()))
+    back = F.col("_new").isNull()
+    values = {c: F.when(back, F.col(f"_old.{c}")).otherwise(F.col(c)) for c in ("quantity", "payment_amount")}
+    wh.replace_partitions(W.F_SALES, materialize(kept.withColumns(values).select(*rows.columns)), days)
+
+
+def clear_retention(wh: W.Warehouse, dates: list) -> None:
+    """Remove the retention rows of the weeks of those dates that fall on the retention weekday."""
+    days = [d for d in dates if d.weekday() == RETENTION_WEEKDAY]
+    rows, weeks = _rows_of(wh, W.F_RETENTION, "period_id", [d.isocalendar().week for d in days])
+    if not weeks:
+        return
+    bounds = [(d - dt.timedelta(d.weekday()), d + dt.timedelta(6 - d.weekday())) for d in days]
+    names = [f"{a:%d.%m.%Y} - {b:%d.%m.%Y}" for a, b in bounds]
+    wh.replace_partitions(W.F_RETENTION, materialize(rows.where(~F.col("period_name").isin(names))), weeks)
+
+
 def facts_of_dates(f_sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Facts with their calendar date, the input of the retention statement."""
     cal = calendar.select("date_id", F.col("date_actual").alias("fact_date"))

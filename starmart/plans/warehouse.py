@@ -99,6 +99,16 @@ class Warehouse:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(table)))
 
+    def replace_partitions(self, table: str, df: DataFrame, values: list) -> None:
+        """Replace the partitions with the given values, also those of which ``df`` has no rows."""
+        schema, (part,) = TABLES[table]
+        left = {r[0] for r in df.select(part).distinct().collect()}
+        if left:
+            self.overwrite_partitions(table, df)
+        empty = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != part]))
+        for value in set(values) - left:
+            empty.write.mode("overwrite").parquet(f"{self.path(table)}/{part}={value}")
+
     def create_missing(self) -> None:
         """Create every table that does not exist yet as an empty table."""
         for table, (schema, parts) in TABLES.items():

@@ -3,51 +3,34 @@
 A business date is complete once rows of a later date arrive, or when the caller says
 that the stream has ended. Complete dates are loaded, and loaded again if more of their lines
 arrive; a progress table next to the outputs records how many lines each had.
+
+A line that comes late may take the place of one that a fact was made of, on another item or day. So what a
+date's earlier load wrote is withdrawn before the date is loaded again: facts that its lines no longer
+give go, and a fact that the load had overwritten gets the values back that it had before. For this the
+facts of a day are kept as they were before the stream first loaded it. Dimensions only ever
+grow, so a key that came with a replaced line stays.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart import schemas
 from starmart.functions import columns as C
 from starmart.operators import facts, retention, staging
 from starmart.plans import backfill as B
 from starmart.plans import loads
 from starmart.plans import warehouse as W
 from starmart.session import read_or_empty
-from starmart.streaming.staging import file_stream, run_to_end, stage_micro_batch
+from starmart.streaming.staging import (StreamPaths, file_stream, read_arrivals, read_staged, run_to_end,
+                                        stage_micro_batch)
 
+# A date with 0 lines has its day kept but was not loaded yet.
 DONE = T.StructType([T.StructField("business_date", T.DateType()), T.StructField("lines", T.LongType())])
 
 
-@dataclass(frozen=True)
-class StreamPaths:
-    """Where a streaming job keeps its checkpoint, staged rows and progress."""
-
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    @property
-    def staged(self) -> str:
-        return f"{self.root}/staged_increments"
-
-    @property
-    def done(self) -> str:
-        return f"{self.root}/dates_done"
-
-
-def staged_increments(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
-    """Every line that has arrived, repeated ids included."""
-    return read_or_empty(spark, paths.staged, schema)
-
-
 def first_lines(arrived: DataFrame) -> DataFrame:
     """The first line of each order id in its file."""
     return staging.keep_first(arrived, ["increment_id", "uniq_id"])
@@ -57,36 +40,47 @@ def stage_increment_stream(spark: SparkSession, source: str, schema: T.StructTyp
                            files_per_batch: int = 8) -> None:
     """Stage every increment file delivered to ``source`` so far."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        stage_micro_batch(batch, paths.staged, "increment_id")
+        stage_micro_batch(batch, epoch, paths, "increment_id")
     run_to_end(file_stream(spark, source, schema, files_per_batch), handle, paths.checkpoint)
 
 
-def _open_dates(spark: SparkSession, paths: StreamPaths, schema: T.StructType, stream_ended: bool) -> dict:
-    """Complete business dates with lines not loaded yet, oldest first, and their number of lines."""
-    staged = staged_increments(spark, paths, schema).groupBy("business_date").agg(F.count(F.lit(1)).alias("n"))
+def _open_dates(spark: SparkSession, paths: StreamPaths, stream_ended: bool) -> tuple[dict, list]:
+    """Complete business dates with lines not loaded yet, and their number of lines; and which of them were loaded before."""
+    arrived = (read_arrivals(spark, paths).where(F.col("business_date").isNotNull())
+               .groupBy("business_date").agg(F.sum("lines").alias("n")))
     done = read_or_empty(spark, paths.done, DONE).groupBy("business_date").agg(F.max("lines").alias("lines"))
     # One row per business date.
-    rows = staged.join(done, "business_date", "left").orderBy("business_date").collect()
-    complete = rows if stream_ended else rows[:-1]
-    return {r["business_date"]: r["n"] for r in complete if r["n"] > (r["lines"] or 0)}
+    rows = arrived.join(done, "business_date", "left").orderBy("business_date").collect()
+    complete = [r for r in (rows if stream_ended else rows[:-1]) if r["n"] > (r["lines"] or 0)]
+    return {r["business_date"]: r["n"] for r in complete}, [r["business_date"] for r in complete if r["lines"] is not None]
 
 
 def _mark_done(spark: SparkSession, paths: StreamPaths, dates: dict) -> None:
     spark.createDataFrame(list(dates.items()), DONE).write.mode("append").parquet(paths.done)
 
 
-def _as_staged_lines(rows: DataFrame) -> DataFrame:
-    return staging.stage_order_increments(rows)
+def _keep_days(wh: W.Warehouse, paths: StreamPaths, dates: list) -> None:
+    """Keep the facts of days that the stream has not loaded yet."""
+    if dates:
+        days = wh.read(W.F_SALES).where(C.date_of_id("date_id").isin(dates))
+        (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_id")
+         .parquet(paths.days_before))
+        _mark_done(wh.spark, paths, dict.fromkeys(dates, 0))
 
 
 def close_dates_into_f_sales(spark: SparkSession, wh: W.Warehouse, paths: StreamPaths, schema: T.StructType,
                              stream_ended: bool, policy: str = "error") -> None:
     """Load the complete business dates not loaded yet into the warehouse, in one pass."""
-    dates = _open_dates(spark, paths, schema, stream_ended)
+    dates, again = _open_dates(spark, paths, stream_ended)
     if not dates:
         return
-    rows = staged_increments(spark, paths, schema).where(F.col("business_date").isin(list(dates)))
-    B.load_range(wh, _as_staged_lines(rows), min(dates), max(dates), policy)
+    _keep_days(wh, paths, [d for d in dates if d not in again])
+    lines = staging.stage_order_increments(read_staged(spark, paths, schema).where(F.col("business_date").isin(list(dates))))
+    if again:
+        new = facts.to_facts(lines.where(F.col("business_date").isin(again)), policy)
+        loads.withdraw_facts(wh, again, new, read_or_empty(spark, paths.days_before, schemas.F_SALES))
+        loads.clear_retention(wh, again)
+    B.load_range(wh, lines, min(dates), max(dates), policy)
     _mark_done(spark, paths, dates)
 
 
@@ -97,7 +91,7 @@ def stream_f_sales(spark: SparkSession, source: str, schema: T.StructType, wh: W
     ``ended`` says that no more files will come, so the last date is complete too.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        stage_micro_batch(batch, paths.staged, "increment_id")
+        stage_micro_batch(batch, epoch, paths, "increment_id")
         close_dates_into_f_sales(spark, wh, paths, schema, stream_ended=False, policy=policy)
     run_to_end(file_stream(spark, source, schema, files_per_batch), handle, paths.checkpoint)
     if ended:
@@ -116,11 +110,13 @@ def retention_of_dates(staged_lines: DataFrame, dates: list, policy: str = "last
 
 def close_dates_into_retention(spark: SparkSession, wh: W.Warehouse, paths: StreamPaths, schema: T.StructType,
                                stream_ended: bool, policy: str = "last") -> None:
-    dates = _open_dates(spark, paths, schema, stream_ended)
+    """Replace the retention rows of complete Tuesdays that have lines not counted yet."""
+    dates, again = _open_dates(spark, paths, stream_ended)
     if not dates:
         return
-    rows = staged_increments(spark, paths, schema).where(F.col("business_date").isin(list(dates)))
-    loads.upsert_retention(wh, retention_of_dates(_as_staged_lines(rows), list(dates), policy))
+    lines = staging.stage_order_increments(read_staged(spark, paths, schema).where(F.col("business_date").isin(list(dates))))
+    loads.clear_retention(wh, again)
+    loads.upsert_retention(wh, retention_of_dates(lines, list(dates), policy))
     _mark_done(spark, paths, dates)
 
 
@@ -128,7 +124,7 @@ def stream_retention(spark: SparkSession, source: str, schema: T.StructType, wh:
                      files_per_batch: int = 8, policy: str = "last", ended: bool = False) -> None:
     """Upsert each Tuesday's retention rows as soon as that business date is complete on the stream."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        stage_micro_batch(batch, paths.staged, "increment_id")
+        stage_micro_batch(batch, epoch, paths, "increment_id")
         close_dates_into_retention(spark, wh, paths, schema, stream_ended=False, policy=policy)
     run_to_end(file_stream(spark, source, schema, files_per_batch), handle, paths.checkpoint)
     if ended:

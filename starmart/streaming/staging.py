@@ -1,23 +1,55 @@
 """Structured Streaming loads of the feeds.
 
-Delivered files arrive in a folder watched by a file stream. Each micro-batch
-is appended to a Parquet table with ``foreachBatch``, every line once, known by
-its file and its place there. The first line per order or event id is picked when the table is
+Delivered files arrive in a folder watched by a file stream. Each micro-batch is written with
+``foreachBatch`` to a partition of its own, which a replay after a restart overwrites with the same
+rows, so a restart neither loses nor repeats one. The first line per order or event id is picked when the table is
 read, so it does not matter in which order the parts of a file arrive.
 
-Progress is the stream's checkpoint plus the table itself: a batch
-that is replayed after a restart finds its lines already there and adds
-nothing, so a restart neither loses nor repeats a row.
+Beside the staged lines a small table of arrivals counts the lines of each micro-batch per file and business
+date. It tells which dates are touched and complete without a look at the lines themselves.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart import schemas
 from starmart.session import read_or_empty
 
+ARRIVALS = T.StructType([T.StructField("business_date", T.DateType()), T.StructField("file", T.StringType()),
+                         T.StructField("lines", T.LongType()), T.StructField("epoch", T.LongType())])
+
+
+@dataclass(frozen=True)
+class StreamPaths:
+    """Where a streaming job keeps its checkpoint, staged rows and progress."""
+
+    root: str
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+    @property
+    def staged(self) -> str:
+        return f"{self.root}/staged_increments"
+
+    @property
+    def arrivals(self) -> str:
+        return f"{self.root}/arrivals"
+
+    @property
+    def done(self) -> str:
+        return f"{self.root}/dates_done"
+
+    @property
+    def days_before(self) -> str:
+        return f"{self.root}/days_before"
+
 
 def same_dates(col: str, dates: list) -> F.Column:
     """Rows whose date is one of ``dates``; a NULL date matches a NULL in the list."""
@@ -28,16 +60,24 @@ def same_dates(col: str, dates: list) -> F.Column:
     return cond
 
 
-def stage_micro_batch(batch: DataFrame, sink: str, file_col: str, date_col: str = "business_date") -> None:
-    """Append the lines of one micro-batch that are not in the table yet."""
-    line = [file_col, "row_index"]
-    # The business dates of one micro-batch are a handful of values.
-    dates = [r[0] for r in batch.select(date_col).distinct().collect()]
-    if not dates:
-        return
-    earlier = read_or_empty(batch.sparkSession, sink, batch.schema).where(same_dates(date_col, dates)).select(*line)
-    new = batch.dropDuplicates(line).join(earlier, line, "left_anti")
-    new.write.mode("append").partitionBy(date_col).parquet(sink)
+def stage_micro_batch(batch: DataFrame, epoch: int, paths: StreamPaths, file_col: str) -> None:
+    """Write the lines of one micro-batch and count them per file and business date."""
+    numbered = batch.withColumn("epoch", F.lit(epoch).cast("long"))
+    (numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("business_date", "epoch").parquet(paths.staged))
+    counted = numbered.groupBy("business_date", F.col(file_col).alias("file"), "epoch").agg(F.count(F.lit(1)).alias("lines"))
+    (counted.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("epoch").parquet(paths.arrivals))
+
+
+def read_staged(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
+    """Every line that has arrived, repeated ids included."""
+    return read_or_empty(spark, paths.staged, schema).select(*schemas.names(schema))
+
+
+def read_arrivals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Lines per micro-batch, file and business date."""
+    return read_or_empty(spark, paths.arrivals, ARRIVALS)
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
