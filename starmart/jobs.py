@@ -224,7 +224,7 @@ def load_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and money received, stored and lost on the way, per order date."""
-    return audit.sales_reconciliation(B.staged_lines(_feeds(spark, folder)))
+    return audit.sales_reconciliation(_all_staged(_feeds(spark, folder)))
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:

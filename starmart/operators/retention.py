@@ -88,15 +88,17 @@ def segment_flags(facts: DataFrame) -> DataFrame:
                     (F.col("payment_amount") < 0).alias("is_refunded")))
 
 
-def weekly_retention(facts: DataFrame, week_monday) -> DataFrame:
+def weekly_retention(facts: DataFrame, week_monday, first: DataFrame | None = None) -> DataFrame:
     """True weekly retention per item for the ISO week starting ``week_monday``.
 
     An optional mode, the weekly slice the mart is named for:
     first purchases are taken over all of ``facts``, "returning" means two or
     more facts in the week over all items, and the whole week is aggregated.
+    With first purchases given in ``first`` (customer_id, first_date), the week's facts are enough.
     """
     mon = C.as_date(week_monday)
-    first = facts.groupBy("customer_id").agg(F.min("fact_date").alias("first_date"))
+    if first is None:
+        first = facts.groupBy("customer_id").agg(F.min("fact_date").alias("first_date"))
     week = (facts.where((F.col("fact_date") >= F.lit(mon))
                         & (F.col("fact_date") <= F.date_add(F.lit(mon), 6)))
             .join(first, "customer_id"))

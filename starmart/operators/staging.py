@@ -41,11 +41,6 @@ def default_status(orders: DataFrame) -> DataFrame:
     return orders.withColumn("status", F.lit(DEFAULT_STATUS))
 
 
-def drop_index_column(rows: DataFrame) -> DataFrame:
-    """Discard the leading index column of a delivered CSV file, whatever its name."""
-    return rows.drop(rows.columns[0])
-
-
 def stage_order_history(history: DataFrame) -> DataFrame:
     """Staged lines of the history reports: first line per (report, uniq_id), status 'shipped'."""
     rows = (history.withColumnRenamed("report_id", "batch_id")

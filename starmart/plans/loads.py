@@ -68,8 +68,7 @@ def stage(wh: W.Warehouse, feeds: Feeds, history: bool) -> LoadReport:
     counts = {}
     for table, rows in ((W.STAGING_ORDERS, orders), (W.STAGING_ACTIVITY, activity),
                         (W.STAGING_RESEARCH, research), (W.STAGING_PRICES, prices)):
-        wh.replace(table, rows)
-        counts[table] = wh.read(table).count()
+        counts[table] = wh.replace(table, rows)
     return LoadReport(counts[W.STAGING_ORDERS], counts[W.STAGING_ACTIVITY],
                       counts[W.STAGING_RESEARCH], counts[W.STAGING_PRICES])
 
@@ -123,13 +122,43 @@ def load_dimensions(wh: W.Warehouse) -> None:
 
 
 def upsert_facts(wh: W.Warehouse, new_facts: DataFrame) -> None:
-    """Upsert facts (grain-unique) into f_sales, rewriting only the days they touch."""
+    """Upsert facts (grain-unique) into f_sales, rewriting only the days they touch, and note first purchases."""
     # At most one value per calendar day; as literals they prune the partitions that are read.
     touched = [r[0] for r in new_facts.select("date_id").distinct().collect()]
     target = wh.read(W.F_SALES).where(F.col("date_id").isin(touched))
     merged = materialize(merge.upsert(target, new_facts.select(*schemas.GRAIN, "quantity", "payment_amount"),
                                       schemas.GRAIN, ["quantity", "payment_amount"]))
     wh.overwrite_partitions(W.F_SALES, merge.assign_fact_ids(merged, schemas.GRAIN))
+    extend_first_purchases(wh, new_facts)
+
+
+def first_purchases(wh: W.Warehouse) -> DataFrame:
+    """The date of each customer's first fact, as the loads keep it."""
+    return wh.read(W.FIRST_PURCHASES).groupBy("customer_id").agg(F.min("first_date").alias("first_date"))
+
+
+def extend_first_purchases(wh: W.Warehouse, new_facts: DataFrame) -> None:
+    """Add customers whose first fact is among the new ones."""
+    new = new_facts.groupBy("customer_id").agg(C.date_of_id(F.min("date_id")).alias("first_date"))
+    known = first_purchases(wh).withColumnRenamed("first_date", "_known")
+    earlier = F.col("_known").isNull() | (F.col("first_date") < F.col("_known"))
+    wh.append(W.FIRST_PURCHASES, materialize(new.join(known, "customer_id", "left").where(earlier)))
+
+
+def correct_first_purchases(wh: W.Warehouse, customers: DataFrame) -> None:
+    """Find the first facts of some customers again, after facts of theirs were withdrawn."""
+    again = (wh.read(W.F_SALES).join(customers, "customer_id", "left_semi")
+             .groupBy("customer_id").agg(C.date_of_id(F.min("date_id")).alias("first_date")))
+    others = first_purchases(wh).join(customers, "customer_id", "left_anti")
+    wh.replace(W.FIRST_PURCHASES, materialize(others.unionByName(again)))
+
+
+def weekly_retention(wh: W.Warehouse, monday) -> DataFrame:
+    """True weekly retention per item for the ISO week starting ``monday``, from that week's facts and the first purchases."""
+    first = C.as_date(monday)
+    days = [int((first + dt.timedelta(n)).strftime("%Y%m%d")) for n in range(7)]
+    week = wh.read(W.F_SALES).where(F.col("date_id").isin(days)).withColumn("fact_date", C.date_of_id("date_id"))
+    return retention.weekly_retention(week, first, first_purchases(wh))
 
 
 def new_facts_of(wh: W.Warehouse, policy: str = "error", ds=None) -> tuple[DataFrame, int]:
@@ -195,7 +224,10 @@ def withdraw_facts(wh: W.Warehouse, dates: list, new_facts: DataFrame, before: D
             .where(F.col("_new") | F.col("_old").isNotNull()))
     back = F.col("_new").isNull()
     values = {c: F.when(back, F.col(f"_old.{c}")).otherwise(F.col(c)) for c in ("quantity", "payment_amount")}
-    wh.replace_partitions(W.F_SALES, materialize(kept.withColumns(values).select(*rows.columns)), days)
+    kept = materialize(kept.withColumns(values).select(*rows.columns))
+    gone = materialize(rows.join(kept, schemas.GRAIN, "left_anti").select("customer_id").distinct())
+    wh.replace_partitions(W.F_SALES, kept, days)
+    correct_first_purchases(wh, gone)
 
 
 def clear_retention(wh: W.Warehouse, dates: list) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -28,6 +28,8 @@ D_CUSTOMER = "mart/d_customer"
 D_CALENDAR = "mart/d_calendar"
 F_SALES = "mart/f_sales"
 F_RETENTION = "mart/f_customer_retention"
+# When each customer first bought; a customer may have several rows, of which the earliest holds.
+FIRST_PURCHASES = "mart/first_purchases"
 
 STAGED_ORDER_TABLE = T.StructType(
     [T.StructField("batch_id", T.StringType()), T.StructField("business_date", T.DateType()),
@@ -46,6 +48,7 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     D_CUSTOMER: (schemas.D_CUSTOMER, []),
     D_CALENDAR: (schemas.D_CALENDAR, []),
     F_SALES: (schemas.F_SALES, ["date_id"]),
+    FIRST_PURCHASES: (schemas.FIRST_PURCHASES, []),
     F_RETENTION: (schemas.F_CUSTOMER_RETENTION, ["period_id"]),
 }
 
@@ -72,13 +75,15 @@ class Warehouse:
         schema, _ = TABLES[table]
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Overwrite the whole table (staging, calendar)."""
+    def replace(self, table: str, df: DataFrame) -> int:
+        """Overwrite the whole table (staging, calendar); the number of rows, counted while they are written."""
         _, parts = TABLES[table]
-        w = self._conform(table, df).write.mode("overwrite")
+        written = Observation()
+        w = self._conform(table, df).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if parts:
             w = w.partitionBy(*parts)
         w.parquet(self.path(table))
+        return written.get["rows"]
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows (insert-only dimensions)."""

@@ -57,10 +57,8 @@ def with_batch(schema: T.StructType, batch_col: str = "batch_id") -> T.StructTyp
     return T.StructType([T.StructField(batch_col, T.StringType())] + list(schema.fields))
 
 
-STAGED_ORDERS = with_batch(ORDER_LINE)
 STAGED_ACTIVITY = with_batch(ACTIVITY)
 STAGED_RESEARCH = with_batch(RESEARCH)
-STAGED_PRICES = with_batch(PRICE)
 
 D_ITEM = T.StructType([
     T.StructField("item_id", T.IntegerType()),
@@ -101,6 +99,11 @@ F_SALES = T.StructType([
     T.StructField("payment_amount", T.DecimalType(10, 2)),
 ])
 
+FIRST_PURCHASES = T.StructType([
+    T.StructField("customer_id", T.IntegerType()),
+    T.StructField("first_date", T.DateType()),
+])
+
 RETENTION_KEY = ["period_name", "period_id", "item_id"]
 RETENTION_MEASURES = [
     "new_customers_count", "returning_customers_count", "refunded_customer_count",

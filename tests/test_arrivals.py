@@ -1,6 +1,8 @@
 """Files as they arrive: CSV headers, and streams whose files come late, split or in any order. All rows are made up."""
 
+import csv
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from starmart.operators import staging
 from starmart.plans import backfill as B
 from starmart.plans import loads
 from starmart.plans import warehouse as W
+from starmart.sources import csv_feeds
 from starmart.sources.csv_feeds import read_headed_csv
 from starmart.streaming import activity, orders
 from tests.feeds import ACTIVITY, INCREMENT_ROWS, INCREMENTS, d, inc, m, make_feeds, ts
@@ -169,3 +172,25 @@ def test_activity_later_than_the_bound_is_dropped(spark, tmp_path, files_per_bat
     assert hours(activity.read_hourly(spark, out, dt.timedelta(hours=6))) == [
         ("01 00", 1, 1), ("08 04", 1, 1), ("08 10", 1, 1), ("09 12", 2, 1), ("09 18", 1, 1)]
     assert sum(n for _, n, _ in hours(activity.read_hourly(spark, out))) == 8
+
+
+@pytest.mark.parametrize("block", ["13b", "64b", "128m"])
+def test_csv_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, block):
+    rng, pieces = random.Random(1), ["a", "\n", '"', "\n\n", ",", "é", "x" * 20, "\r\n", " b"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) + "z" for _ in range(200)]
+    for name, part in (("a.csv", texts[:150]), ("b.csv", texts[150:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as f:
+            writer = csv.writer(f, lineterminator="\r\n" if name == "b.csv" else "\n")
+            writer.writerows([["note", "", "item_id"], *[[t, "", i] for i, t in enumerate(part)]])
+            f.write("\n")
+    schema = T.StructType([T.StructField("item_id", T.IntegerType()), T.StructField("note", T.StringType())])
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        blocks = csv_feeds._blocks(spark, str(tmp_path)).count()
+        rows = read_headed_csv(spark, str(tmp_path), schema, index_column=False).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert blocks == 2 if block == "128m" else blocks > 50
+    want = [(i, t) for part in (texts[:150], texts[150:]) for i, t in enumerate(part)]
+    assert sorted((r.item_id, r.note) for r in rows) == sorted(want)

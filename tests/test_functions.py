@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
-from starmart.functions.coerce import bad_integers, coerce_types
+from starmart.functions.coerce import coerce_types, unreadable_values
 from starmart.operators import checks, merge
 from starmart import schemas
 
@@ -43,7 +43,7 @@ def test_text_that_is_no_whole_number_fails(spark, text):
     df = spark.createDataFrame([(1, text), (2, "NA")], "id int, quantity string")
     with pytest.raises(Exception, match="not a whole number"):
         coerce_types(df, schemas.ORDER_LINE).collect()
-    assert [tuple(r) for r in bad_integers(df, schemas.ORDER_LINE, ["id"]).collect()] == [(1, "quantity", text)]
+    assert [tuple(r) for r in unreadable_values(df, schemas.ORDER_LINE, ["id"]).collect()] == [(1, "quantity", text)]
 
 
 def test_upsert_replaces_with_null_and_keeps_ids(spark):
@@ -77,3 +77,14 @@ def test_checks_report_offending_rows(spark):
     assert [tuple(r) for r in nulls] == [("b", 0, "uniq_id")]
     dom = checks.check_domain(df, ["batch_id", "row_index"]).collect()
     assert [(r.row_index, r.column_name) for r in dom] == [(0, "item_name")]
+
+
+@pytest.mark.parametrize("column, text, bad", [
+    ("date_time", "2024-02-30 10:00:00", True), ("date_time", "2024-02-29 10:00:00", False), ("payment_amount", "12,50", True),
+    ("payment_amount", "123456789.00", True), ("payment_amount", "-1.5", False), ("customer_id", "99999999999", True),
+    ("quantity", "NA", False), ("quantity", "5.0", False), ("quantity", "99999999999999999999", True), ("item_name", "NaN x", False)])
+def test_unreadable_values(spark, column, text, bad):
+    rows = spark.createDataFrame([(1, text)], f"id int, {column} string")
+    assert [tuple(r) for r in unreadable_values(rows, schemas.ORDER_LINE, ["id"]).collect()] == [(1, column, text)] * bad
+    if not bad:
+        coerce_types(rows, schemas.ORDER_LINE).collect()

@@ -5,6 +5,8 @@ from decimal import Decimal
 
 import pytest
 
+from starmart.functions import columns as C
+from starmart.operators import checks, retention
 from starmart.operators.dimensions import DuplicateKeyError
 from starmart.operators.facts import GrainCollisionError
 from starmart.operators.checks import CheckFailed
@@ -231,3 +233,25 @@ def test_late_corrections_keep_ids(spark):
     assert ids_after[(20240109, 200, 10, 1)] == ids[(20240109, 200, 10, 1)]
     assert {k: v for k, v in after.items() if k != (20240109, 200, 10, 1)} == \
         {k: v for k, v in before.items() if k != (20240109, 200, 10, 1)}
+
+
+def test_weekly_retention_reads_the_week_and_first_purchases(spark, tmp_path):
+    wh = W.Warehouse(spark, str(tmp_path))
+    feeds = make_feeds(spark)
+    loads.history_load(wh, feeds, ("2024-01-01", "2024-01-31"))
+    for _ in range(2):
+        loads.daily_load(wh, feeds, TUESDAY)
+    dated = wh.read(W.F_SALES).withColumn("fact_date", C.date_of_id("date_id"))
+    assert {(r.customer_id, str(r.first_date)) for r in loads.first_purchases(wh).collect()} == {
+        (10, "2024-01-01"), (20, "2024-01-08"), (30, "2024-01-09")}
+    got, want = (sorted(map(tuple, df.collect())) for df in (
+        loads.weekly_retention(wh, "2024-01-08"), retention.weekly_retention(dated, "2024-01-08")))
+    assert got == want and len(got) == 3
+
+
+def test_foreign_keys_are_checked_in_one_pass(spark):
+    facts = spark.createDataFrame([(1, 1, 1, 1), (1, 2, 2, 1), (2, None, 1, 1), (2, 1, 2, None)],
+                                  "date_id int, item_id int, customer_id int, city_id int")
+    parent = lambda key, *values: spark.createDataFrame([(v,) for v in values], f"{key} int")
+    missing = checks.facts_missing_parents(facts, parent("item_id", 1, 1, None), parent("customer_id", 1), parent("date_id", 1))
+    assert sorted((r.date_id, r.parent) for r in missing.collect()) == [(1, "customer"), (1, "item"), (2, "customer"), (2, "date"), (2, "date")]
