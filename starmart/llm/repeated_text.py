@@ -19,7 +19,7 @@ instead, so that no task needs to hold them together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,12 +64,10 @@ def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _word_codes(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as the hashes of its words, ``WORD`` bytes each."""
-    for b in source:
-        for part in (b.slice(at, 500) for at in range(0, b.num_rows, 500)):
-            codes = [substring_hashes(t, *word_places(t)).tobytes() for t in map(_utf8, part.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(codes, pa.binary())], names=["doc", "codes"])
+def word_codes(text: str | bytes | None) -> bytes:
+    """A text as the hashes of its words, ``WORD`` bytes each."""
+    text = _utf8(text)
+    return substring_hashes(text, *word_places(text)).tobytes()
 
 
 def anchors(text: bytes, span: int, unit: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +97,7 @@ def anchors(text: bytes, span: int, unit: int = 1) -> tuple[np.ndarray, np.ndarr
     return places * unit, hashes[places]
 
 
-def _anchor_rows(span: int, unit: int):
+def _anchor_rows(span: int, unit: int, read: Callable):
     """A row per anchor: its place, the bytes from there that a string of the span around it can reach, and hashes of
     the anchor and of all that such strings can reach on both sides."""
     k = _half(span, unit)
@@ -109,7 +107,7 @@ def _anchor_rows(span: int, unit: int):
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
                 docs, places, reach, hashes, around = [], [], [], [], []
-                for doc, text in zip(part.column(0).to_pylist(), map(_utf8, part.column(1).to_pylist())):
+                for doc, text in zip(part.column(0).to_pylist(), map(read, part.column(1).to_pylist())):
                     if doc is None or len(text) < span:
                         continue
                     where, found = anchors(text, span, unit)
@@ -128,14 +126,14 @@ def _anchor_rows(span: int, unit: int):
     return run
 
 
-def _strings(span: int, unit: int):
+def _strings(span: int, unit: int, read: Callable):
     """For each wanted anchor all strings of the span around it: where they start, and a hash of string and anchor's place in it."""
     k = _half(span, unit)
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in source:
             for doc, text, found in zip(*(b.column(i).to_pylist() for i in range(3))):
-                text = _utf8(text)
+                text = read(text)
                 for at in range(0, len(found), 500):
                     places = [a["place"] for a in found[at:at + 500]]
                     starts = [np.arange(max(0, p + k - span), min(p, len(text) - span) + 1, unit) for p in places]
@@ -147,7 +145,7 @@ def _strings(span: int, unit: int):
     return run
 
 
-def _runs(span: int, unit: int, targets: int):
+def _runs(span: int, unit: int, read: Callable, targets: int):
     """Sorted, front-coded suffixes at the anchors of a batch of documents, one run per target."""
     k = _half(span, unit)
 
@@ -155,7 +153,7 @@ def _runs(span: int, unit: int, targets: int):
         for b in source:
             rows: dict[int, list] = {}
             for doc, text, found in zip(*(b.column(i).to_pylist() for i in range(3))):
-                text = _utf8(text)
+                text = read(text)
                 for a in found:
                     at = a["place"]
                     rows.setdefault(a["hash"] % targets, []).append(
@@ -246,32 +244,33 @@ def _with_anchors(rows: DataFrame, text: str, members: DataFrame) -> DataFrame:
     return rows.join(per_doc, "doc").select("doc", text, "anchors")
 
 
-def _merged_ranges(rows: DataFrame, text: str, members: DataFrame, span: int, unit: int, targets: int) -> DataFrame:
+def _merged_ranges(rows: DataFrame, text: str, members: DataFrame, span: int, unit: int, read: Callable, targets: int) -> DataFrame:
     """Repeated ranges around the anchors of ``members``, by merging their suffixes; each group meets in one task."""
     runs = _with_anchors(rows, text, members).mapInArrow(
-        lambda source: batches(_runs(span, unit, targets)(source), RUNS, 200), RUNS)
+        lambda source: batches(_runs(span, unit, read, targets)(source), RUNS, 200), RUNS)
     return (runs.repartition("target").sortWithinPartitions("target")
             .mapInArrow(lambda source: batches(_merged(span, unit)(source), RANGES), RANGES))
 
 
-def _counted_ranges(rows: DataFrame, text: str, members: DataFrame, span: int, unit: int) -> DataFrame:
+def _counted_ranges(rows: DataFrame, text: str, members: DataFrame, span: int, unit: int, read: Callable) -> DataFrame:
     """The same by counting all strings around the anchors, for groups of any size."""
-    strings = _with_anchors(rows, text, members).mapInArrow(_strings(span, unit), "doc long, place long, start long, string long")
+    strings = _with_anchors(rows, text, members).mapInArrow(_strings(span, unit, read), "doc long, place long, start long, string long")
     again = stored(strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string"))
     # All strings of an anchor hold it, so they cover one range.
     return (strings.join(again, "string", "left_semi").groupBy("doc", "place")
             .agg(F.min("start").alias("start"), (F.max("start") + span).alias("stop")).drop("place"))
 
 
-def repeated_ranges(docs: DataFrame, span: int = 400, key: str = "doc_id", text: str = "text", unit: int = 1) -> DataFrame:
+def repeated_ranges(docs: DataFrame, span: int = 400, key: str = "doc_id", text: str = "text", unit: int = 1,
+                    read: Callable[[str | bytes | None], bytes] = _utf8) -> DataFrame:
     """(doc, start, stop) of byte ranges covered by strings of ``span`` bytes that also start anywhere else.
 
     Ranges of a document may overlap. Positions are bytes of the UTF-8 text; matches never cross
-    documents. Keys must be unique; rows with a null key are left out. A binary text may consist of units of
-    ``unit`` bytes, of which the span is a multiple: strings then start at whole units only.
+    documents. Keys must be unique; rows with a null key are left out. ``read`` makes other bytes of a text, which
+    may consist of units of ``unit`` bytes, of which the span is a multiple: strings then start at whole units only.
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), text)
-    found = stored(rows.mapInArrow(_anchor_rows(span, unit), "doc long, place long, reach long, hash long, around long"))
+    found = stored(rows.mapInArrow(_anchor_rows(span, unit, read), "doc long, place long, reach long, hash long, around long"))
     common = stored(found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"))
     again = stored(found.join(common, "hash", "left_semi"))
     kinds = stored(again.groupBy("around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place", "hash")).alias("one"))
@@ -285,8 +284,8 @@ def repeated_ranges(docs: DataFrame, span: int = 400, key: str = "doc_id", text:
     small = F.col("members") <= LARGE_GROUP
     n_small, n_large = groups.agg(*(F.coalesce(F.sum(F.when(x, F.col("members"))), F.lit(0)) for x in (small, ~small))).first()
     targets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_small // MERGED_ROWS)
-    ranges = equal.unionByName(_merged_ranges(rows, text, members.where(small), span, unit, targets))
-    return ranges.unionByName(_counted_ranges(rows, text, members.where(~small), span, unit)) if n_large else ranges
+    ranges = equal.unionByName(_merged_ranges(rows, text, members.where(small), span, unit, read, targets))
+    return ranges.unionByName(_counted_ranges(rows, text, members.where(~small), span, unit, read)) if n_large else ranges
 
 
 def _cut(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
@@ -323,8 +322,8 @@ def remove_repeated(docs: DataFrame, span: int = 400, key: str = "doc_id", text:
     others = [c for c in docs.columns if c not in ("kept", "removed")]
     ranges = repeated_ranges(docs, span, key, text).withColumn("words", F.lit(False))
     if words:
-        codes = docs.select(F.col(key).cast("long").alias("doc"), text).mapInArrow(_word_codes, "doc long, codes binary")
-        ranges = ranges.unionByName(repeated_ranges(codes, words * WORD, "doc", "codes", WORD).select(
+        # The texts are sent on and not their codes, which are longer and cannot be compressed.
+        ranges = ranges.unionByName(repeated_ranges(docs, words * WORD, key, text, WORD, word_codes).select(
             "doc", *((F.col(c) / WORD).cast("long").alias(c) for c in ("start", "stop")), F.lit(True).alias("words")))
     spans = stored(ranges.groupBy("doc").agg(
         F.collect_set(F.struct("start", "stop", "words")).alias("_ranges")).withColumnRenamed("doc", "_doc"))
