@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from starmart.llm.arrow_rows import with_columns
-from starmart.llm.encoders import WordTable, closing_mark, spaced_words
+from starmart.llm.encoders import WordTable, spaced_words, without_marks
 
 # Cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -124,8 +124,9 @@ class ByteBpe:
 
     def _word(self, word: str) -> tuple[int, ...]:
         """Ids of a word; with the pattern of this module words are never split together."""
-        if closing_mark(word):
-            return self.words[word[:-1]] + self.words[word[-1]]
+        bare = without_marks(word)
+        if bare != word:
+            return self.words[bare] + self.words[word[len(bare):]]
         if word.lstrip(" ").isalpha():  # one piece
             return self._piece(word.encode())
         return tuple(chain.from_iterable(self._pieces(word)))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -21,7 +22,12 @@ from functools import lru_cache
 ID_BYTES = 4  # ids travel as little-endian unsigned 32-bit integers
 
 # Words kept per worker; about 150 bytes each.
-MAX_WORDS = 200_000
+MAX_WORDS = 600_000
+
+# Marks that may close a word. An apostrophe may begin a suffix such as 's, so it is none of them.
+CLOSING_MARKS = string.punctuation.replace("'", "")
+# Letters up to U+00FF have one lower case letter each and do not combine with their neighbours.
+PLAIN_LETTERS = [c for c in range(256) if chr(c).isalpha()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,9 +65,10 @@ def spaced_words(text: str) -> list[str] | None:
     return words
 
 
-def closing_mark(word: str) -> bool:
-    """Whether a word ends with a mark after a letter, which is always cut off before merging."""
-    return word[-1:] in (".", ",") and word[-2:-1].lower().isalpha()
+def without_marks(word: str) -> str:
+    """A word without the marks that close it after a letter, which are always cut off before merging."""
+    letters = word.rstrip(CLOSING_MARKS)
+    return letters if letters[-1:].lower().isalpha() else word
 
 
 class JsonTokenizer:
@@ -86,7 +93,7 @@ class JsonTokenizer:
                             and first.get("invert") is True and "\\s\\p{L}" in first["pattern"].get("Regex", ""))
         # The characters that stand for bytes in the vocabulary, in the library's own mapping.
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in [32, *range(65, 91), *range(97, 123)]}
+        self.letters = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in [32, *PLAIN_LETTERS]}
         self.words = WordTable(self._word)
 
     def _library(self, text: str) -> bytes:
@@ -94,10 +101,11 @@ class JsonTokenizer:
 
     def _word(self, word: str) -> bytes:
         """Ids of a word; one of letters only is a single piece for the library's merges."""
-        if closing_mark(word):
-            return self.words[word[:-1]] + self.words[word[-1]]
+        bare = without_marks(word)
+        if bare != word:
+            return self.words[bare] + self.words[word[len(bare):]]
         letters = word[1:] if self.keeps_space and word[:1] == " " else word
-        if not (letters.isascii() and letters.isalpha()):
+        if not letters.isalpha() or not letters.isascii() and max(letters) > "\xff":
             return self._library(word)
         piece = (word if self.keeps_space else word.lower()).translate(self.letters)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()

@@ -13,13 +13,13 @@ from starmart.llm.byte_bpe import SPLIT_PATTERN, byte_bpe
 from starmart.llm.encoders import WordTable, json_tokenizer, piece_tokenizer, tokenizer_file
 
 ODD = ["", None, " ", "a", " a", " a b", " \n", " a\nb", "a ", "a  b", "\n", "a\n\nb", "a \nb", "it's 'tis", "a\tb,c. d.", "É. é,", "Σ. ΑΣ.", "İ. x",
-       "<|endoftext|> a<|endoftext|>", "a.\x1cb", "a\x85b", "日本。語,", "▁a b▁ c", "a​b.", "a" * 3000, "=-" * 500]
+       "<|endoftext|> a<|endoftext|>", "a.\x1cb", "a\x85b", "日本。語,", "Übe###", "ª×.é!", "É'S.'s,", "i̇.", "ÿĀ--", "▁a b▁ c", "a​b.", "a" * 3000, "=-" * 500]
 
 
 def texts(n=1500):
     rng = random.Random(2)
     return ODD + ["".join(rng.choice(letters) for _ in range(rng.randint(1, 40)))
-                  for letters in ("ab Z'\n.,é1́s\t ▁", "aeinst ,.\n", "aaaab", "日本語ab ") for _ in range(n // 4)]
+                  for letters in ("ab Z'\n.,é1́s\t ▁", "éÉßµª×÷ aB.'s#!", "aeinst ,.\n", "aaaab", "日本語ab ") for _ in range(n // 4)]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
