@@ -101,11 +101,11 @@ class JsonTokenizer:
 
     def _word(self, word: str) -> bytes:
         """Ids of a word; one of letters only is a single piece for the library's merges."""
-        bare = without_marks(word)
-        if bare != word:
-            return self.words[bare] + self.words[word[len(bare):]]
         letters = word[1:] if self.keeps_space and word[:1] == " " else word
-        if not letters.isalpha() or not letters.isascii() and max(letters) > "\xff":
+        if not letters.isalpha():
+            bare = without_marks(word)
+            return self._library(word) if bare == word else self.words[bare] + self.words[word[len(bare):]]
+        if not letters.isascii() and max(letters) > "\xff":
             return self._library(word)
         piece = (word if self.keeps_space else word.lower()).translate(self.letters)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()

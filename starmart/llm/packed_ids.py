@@ -20,7 +20,7 @@ import numpy as np
 MAGIC = b"PFR1"
 HEADER = struct.Struct("<4sIQQQ")  # magic, bits' share in thousandths, documents, ids, blocks
 BLOCK = 256
-GROUP = 4096  # blocks packed at once, which bounds the memory of the bit matrix
+GROUP = 1024  # blocks packed or unpacked at once, which bounds the memory of their bits
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -44,8 +44,8 @@ def pack(ids: np.ndarray, lengths: np.ndarray, keys: np.ndarray, nulls: np.ndarr
         packed: list[bytes] = [b""] * len(rest)
         for w in np.unique(width[width > 0]):
             which = np.flatnonzero(width == w)
-            bits = (rest[which, :, None] >> np.arange(w, dtype=np.uint32)) & 1
-            flat = np.packbits(bits.astype(np.uint8).reshape(len(which), -1), axis=1, bitorder="little")
+            bits = np.unpackbits(rest[which].astype("<u4").view("u1"), axis=1, bitorder="little").reshape(-1, 32)[:, :w]
+            flat = np.packbits(bits.reshape(len(which), -1), axis=1, bitorder="little")
             for i, b in zip(which, flat):
                 packed[i] = b.tobytes()
         for block, high in zip(packed, over):
@@ -70,7 +70,9 @@ class PackedIds:
         magic, _, docs, self.n_ids, blocks = HEADER.unpack_from(data)
         if magic != MAGIC:
             raise ValueError("not a file of packed token ids")
-        self.data, self.at = data, HEADER.size
+        self.data, self.at = data + bytes(8), HEADER.size
+        # The eight bytes from each byte of the file on, as one number.
+        self.eights = np.ndarray(len(data) + 1, "<u8", self.data, strides=(1,))
         self.keys = self._take("<i8", docs)
         self.nulls = self._take("u1", docs).astype(bool)
         self.lengths = self._take("<u4", docs).astype(np.int64)
@@ -87,13 +89,12 @@ class PackedIds:
     def ids(self, start: int, stop: int) -> np.ndarray:
         first, last = start // BLOCK, -(-stop // BLOCK)
         out = np.zeros((max(0, last - first), BLOCK), np.uint32)
-        for w in np.unique(self.widths[first:last]):
-            which = first + np.flatnonzero(self.widths[first:last] == w)
-            for some in np.array_split(which, -(-len(which) // GROUP)) if w else ():
-                size = BLOCK * int(w) // 8
-                raw = np.stack([np.frombuffer(self.data, "u1", size, self.at + self.starts[i]) for i in some])
-                bits = np.unpackbits(raw, axis=1, bitorder="little").reshape(len(some), BLOCK, w)
-                out[some - first] = (bits.astype(np.uint32) << np.arange(w, dtype=np.uint32)).sum(axis=2, dtype=np.uint32)
+        for g in range(first, last, GROUP):
+            width = self.widths[g:min(g + GROUP, last), None].astype(np.int64)
+            bit = width * np.arange(BLOCK)
+            # An id of up to 32 bits lies within the eight bytes from the one where it starts.
+            held = self.eights[self.at + self.starts[g:g + len(width), None] + (bit >> 3)] >> (bit & 7).astype(np.uint64)
+            out[g - first:g - first + len(width)] = held & ((1 << width) - 1).astype(np.uint64)
         for i in first + np.flatnonzero(self.counts[first:last]):
             n, at = int(self.counts[i]), self.at + int(self.starts[i]) + BLOCK * int(self.widths[i]) // 8
             where = np.frombuffer(self.data, "<u2", n, at)
