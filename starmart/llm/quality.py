@@ -12,16 +12,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.arrow_rows import with_columns
+from starmart.llm.arrow_rows import slices, with_columns
+from starmart.llm.stored import stored
 
 PASSAGE_WORDS = 128
 # Labelled documents that the model is fitted on, chosen by a hash of their key; more change little.
 TRAINING_DOCS = 4_000
-# Passages of these documents that are used to fit, so that a few huge ones cannot fill the memory.
+# Passages that are used to fit, which bounds the driver's memory: documents are taken in the order of that hash
+# until they hold so many. One that alone has over a hundredth of them is not used to fit; it is scored like any other.
 TRAINING_PASSAGES = 200_000
 HIDDEN, STEPS, RATE, SEED = 16, 400, 0.02, 3
 
@@ -123,21 +125,25 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", key:
               .orderBy(F.xxhash64(key), key).limit(TRAINING_DOCS))
 
     def features(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in source:
-            rows = [passages(t).astype("<f4").tobytes() for t in b.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column(1), pa.array(rows, pa.binary())], names=["label", "rows"])
-
-    known = (docs.select(key, text).join(F.broadcast(chosen), key).select(text, "_label")
-             .mapInArrow(features, "label int, rows binary").collect())
-    bags, wanted, room = [], [], TRAINING_PASSAGES
-    for r in sorted(known, key=lambda r: len(r["rows"])):
-        bag = np.frombuffer(r["rows"], "<f4").reshape(-1, FEATURES).astype(np.float64)
-        room -= len(bag)
-        if room >= 0:
-            bags.append(bag)
-            wanted.append(r["label"])
+        for b in slices(source):
+            rows = [passages(t).astype("<f4") for t in b.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(1), b.column(2), pa.array(map(len, rows), pa.int64()),
+                                              pa.array([r.tobytes() for r in rows], pa.binary())],
+                                             names=["label", "place", "n", "rows"])
+
+    encoded = (docs.select(key, text).join(F.broadcast(chosen), key).select(text, "_label", F.xxhash64(key).alias("_place"))
+               .mapInArrow(features, "label int, place long, n long, rows binary").where(F.col("n") <= TRAINING_PASSAGES // 100))
+    # A document that is there several times counts once.
+    bags = stored(encoded.groupBy("place").agg(F.min(F.struct("n", "rows", "label")).alias("one")).select("place", "one.*"))
+    # The running sum goes over one number for each chosen document; their passages stay where they are.
+    total = bags.select("place", F.sum("n").over(Window.orderBy("place")).alias("total"))
+    last = total.where(F.col("total") <= TRAINING_PASSAGES).agg(F.max("place")).first()[0]
+    known = sorted(bags.where(F.col("place") <= F.lit(last)).select("place", "rows", "label").collect())
     model = AttentionModel()
-    return model.fit(*_stack(bags), np.array(wanted)) if bags else model
+    if not known:
+        return model
+    rows = [np.frombuffer(r["rows"], "<f4").reshape(-1, FEATURES).astype(np.float64) for r in known]
+    return model.fit(*_stack(rows), np.array([r["label"] for r in known]))
 
 
 def score_quality(docs: DataFrame, model: AttentionModel, text: str = "text", into: str = "score") -> DataFrame:

@@ -235,6 +235,28 @@ def test_quality_on_held_out_documents(spark, sf001):
     assert len(odd) == len(ROWS) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_quality_fits_on_a_bounded_number_of_passages(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_PASSAGES", 200)
+    fitted = []
+    monkeypatch.setattr(quality.AttentionModel, "fit", lambda self, x, starts, labels: fitted.append((len(x), len(starts))) or self)
+    # Passages per document: 1 in most, 3 in one that is too long to fit on, and one that is there fifty times.
+    docs = [(i, "word " * (300 if i == 7 else 100)) for i in range(300)] + [(8, "word " * 100)] * 49
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    quality.fit_quality(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    assert fitted == [(200, 200)]
+    quality.fit_quality(spark.createDataFrame([], "doc_id long, text string"), labels)
+    assert len(fitted) == 1
+
+
+def test_quality_fit_lowers_the_loss():
+    rng = np.random.default_rng(6)
+    x, starts, labels = rng.standard_normal((12, 5)), np.array([0, 3, 4, 9]), np.array([1, 0, 0, 1])
+    loss = lambda m: -np.mean(np.log(np.where(labels == 1, m.scores(x, starts), 1 - m.scores(x, starts))))
+    model = quality.AttentionModel(5)
+    before = loss(model)
+    assert loss(model.fit(x, starts, labels)) < before / 10
+
+
 def test_tool_calls(spark):
     # Made-up chat: b builds on a, c and d on each other, e has bad arguments and no result.
     call = lambda i, args, after=(), name="add": {"id": i, "name": name, "arguments": args, "after": list(after)}
