@@ -85,7 +85,7 @@ def close_dates_into_f_sales(spark: SparkSession, wh: W.Warehouse, paths: Stream
 
 
 def stream_f_sales(spark: SparkSession, source: str, schema: T.StructType, wh: W.Warehouse, paths: StreamPaths,
-                   files_per_batch: int = 8, policy: str = "error", ended: bool = False) -> None:
+                   files_per_batch: int | None = None, policy: str = "error", ended: bool = False) -> None:
     """Keep f_sales current from the increment stream; the warehouse must hold the history load.
 
     ``ended`` says that no more files will come, so the last date is complete too.

@@ -22,6 +22,8 @@ from starmart.session import read_or_empty
 
 ARRIVALS = T.StructType([T.StructField("business_date", T.DateType()), T.StructField("file", T.StringType()),
                          T.StructField("lines", T.LongType()), T.StructField("epoch", T.LongType())])
+# Bytes of delivered files that one micro-batch takes, about 20 million order lines.
+BYTES_PER_BATCH = 2 ** 30
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,9 @@ def stage_micro_batch(batch: DataFrame, epoch: int, paths: StreamPaths, file_col
     numbered = batch.withColumn("epoch", F.lit(epoch).cast("long"))
     (numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("business_date", "epoch").parquet(paths.staged))
-    counted = numbered.groupBy("business_date", F.col(file_col).alias("file"), "epoch").agg(F.count(F.lit(1)).alias("lines"))
+    # Counted in the table, where only the column of files is read; the batch would be read again as a whole.
+    written = read_or_empty(batch.sparkSession, paths.staged, numbered.schema).where(F.col("epoch") == epoch)
+    counted = written.groupBy("business_date", F.col(file_col).alias("file"), "epoch").agg(F.count(F.lit(1)).alias("lines"))
     (counted.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("epoch").parquet(paths.arrivals))
 
@@ -80,10 +84,14 @@ def read_arrivals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_or_empty(spark, paths.arrivals, ARRIVALS)
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files delivered to ``source``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files delivered to ``source``, oldest first.
+
+    Each micro-batch looks at the tables that the job keeps, so their number must not grow with the number of
+    files: a micro-batch takes files of ``BYTES_PER_BATCH`` together, however many, unless ``files_per_batch`` is given.
+    """
+    limit = {"maxBytesPerTrigger": BYTES_PER_BATCH} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**limit).parquet(source)
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
