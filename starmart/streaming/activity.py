@@ -73,7 +73,7 @@ def refresh_dates(spark: SparkSession, epoch: int, paths: StreamPaths, schema: T
 
 
 def stream_activity_counts(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths,
-                           counts: str, files_per_batch: int = 8) -> None:
+                           counts: str, files_per_batch: int | None = None) -> None:
     """Stage the activity stream per file and keep the table of counts at ``counts`` current."""
     def handle(batch: DataFrame, epoch: int) -> None:
         stage_micro_batch(batch, epoch, paths, "batch_id")
