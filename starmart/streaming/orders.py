@@ -121,7 +121,7 @@ def close_dates_into_retention(spark: SparkSession, wh: W.Warehouse, paths: Stre
 
 
 def stream_retention(spark: SparkSession, source: str, schema: T.StructType, wh: W.Warehouse, paths: StreamPaths,
-                     files_per_batch: int = 8, policy: str = "last", ended: bool = False) -> None:
+                     files_per_batch: int | None = None, policy: str = "last", ended: bool = False) -> None:
     """Upsert each Tuesday's retention rows as soon as that business date is complete on the stream."""
     def handle(batch: DataFrame, epoch: int) -> None:
         stage_micro_batch(batch, epoch, paths, "increment_id")
