@@ -37,7 +37,7 @@ def first_lines(arrived: DataFrame) -> DataFrame:
 
 
 def stage_increment_stream(spark: SparkSession, source: str, schema: T.StructType, paths: StreamPaths,
-                           files_per_batch: int = 8) -> None:
+                           files_per_batch: int | None = None) -> None:
     """Stage every increment file delivered to ``source`` so far."""
     def handle(batch: DataFrame, epoch: int) -> None:
         stage_micro_batch(batch, epoch, paths, "increment_id")

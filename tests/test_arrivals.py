@@ -14,6 +14,7 @@ from starmart.plans import warehouse as W
 from starmart.sources import csv_feeds
 from starmart.sources.csv_feeds import read_headed_csv
 from starmart.streaming import activity, orders
+from starmart.streaming.staging import read_arrivals
 from tests.feeds import ACTIVITY, INCREMENT_ROWS, INCREMENTS, d, inc, m, make_feeds, ts
 
 
@@ -59,6 +60,15 @@ def test_first_line_of_an_id_wins_whatever_arrives_first(spark, tmp_path):
     assert [r.row_index for r in arrived] == [2]
 
 
+def test_many_small_files_are_taken_together(spark, tmp_path):
+    source, paths = str(tmp_path / "in"), orders.StreamPaths(str(tmp_path / "state"))
+    rows = [inc(n, f"m{n}", "2024-01-09 08:00:00", 1, "A", 1, "B", "C", 1, "D", 1, "1.00", None, increment=f"inc-{n}") for n in range(40)]
+    spark.createDataFrame(rows, INCREMENTS).repartitionByRange(40, "row_index").write.parquet(f"{source}/1")
+    orders.stage_increment_stream(spark, f"{source}/*", INCREMENTS, paths)
+    arrived = read_arrivals(spark, paths).collect()
+    assert len(arrived) == 40 and {r["epoch"] for r in arrived} == {0}
+
+
 def test_activity_without_id_or_action_counts_once_in_any_time_zone(spark, tmp_path):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
