@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from starmart.llm import packed_ids
 from starmart.llm.byte_bpe import SPLIT_PATTERN, byte_bpe
 from starmart.llm.encoders import WordTable, json_tokenizer, piece_tokenizer, tokenizer_file
+from starmart.llm.packing import token_pieces
 
 ODD = ["", None, " ", "a", " a", " a b", " \n", " a\nb", "a ", "a  b", "\n", "a\n\nb", "a \nb", "it's 'tis", "a\tb,c. d.", "É. é,", "Σ. ΑΣ.", "İ. x",
        "<|endoftext|> a<|endoftext|>", "a.\x1cb", "a\x85b", "日本。語,", "Übe###", "ª×.é!", "É'S.'s,", "i̇.", "ÿĀ--", "▁a b▁ c", "a​b.", "a" * 3000, "=-" * 500]
@@ -60,3 +62,17 @@ def test_a_full_word_table_keeps_the_words_used_lately():
         assert list(table.of(words)) == [len(w) for w in words]
         assert len(table) + len(table.older) <= 4 + len(words)
     assert made == ["a", "bb", "ccc", "dd", "ee", "ccc"]
+
+
+def test_a_worker_keeps_no_words_after_a_task(spark):
+    name = tokenizer_file("byte_bpe_50k.json")
+    docs = spark.createDataFrame([(i, f"some words and number {i}") for i in range(40)], "doc_id long, text string")
+    assert token_pieces(docs, name, end_id=0).count() == 40
+
+    def kept(source):
+        for _ in source:
+            words = json_tokenizer(name).words
+            yield pa.RecordBatch.from_pydict({"n": [len(words) + len(words.older)]})
+
+    # More tasks than workers, so every worker is asked.
+    assert {r.n for r in spark.range(0, 64, 1, 64).mapInArrow(kept, "n long").collect()} == {0}
