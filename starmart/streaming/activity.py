@@ -68,7 +68,9 @@ def refresh_dates(spark: SparkSession, epoch: int, paths: StreamPaths, schema: T
     found = counts_of_dates(stage_activity(rows))
     # A date that its files left has no rows; its empty mark replaces what was counted.
     marks = spark.createDataFrame([(d,) for d in dates], "file_date string").withColumn("file_date", F.col("file_date").cast("date"))
+    # In the order of dates, so each task writes a few dates and not a file for every one.
     (found.unionByName(marks, allowMissingColumns=True).select(*[F.col(f.name).cast(f.dataType) for f in COUNTS.fields])
+     .repartitionByRange("file_date", "window_start", "customer_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(counts))
 
 

@@ -164,6 +164,20 @@ def test_activity_moves_to_the_day_of_the_first_line(spark, tmp_path):
     assert hours(activity.read_hourly(spark, out)) == [("08 07", 1, 1)]
 
 
+def test_counts_of_a_date_lie_in_few_files(spark, tmp_path):
+    source, paths, out = str(tmp_path / "in"), orders.StreamPaths(str(tmp_path / "state")), tmp_path / "out"
+    days = [f"2024-01-{n:02d}" for n in range(1, 21)]
+    deliver(spark, source, "1", [visit(f"f{day}", day, n, f"{n}", f"{day} {n % 24:02d}:00:00", n) for day in days for n in range(40)], ACTIVITY)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # as with much data, when every task has its share
+    try:
+        activity.stream_activity_counts(spark, f"{source}/*", ACTIVITY, paths, str(out))
+    finally:
+        spark.conf.unset(coalesce)
+    assert len(list(out.rglob("*.parquet"))) < len(days) + 8
+    assert sum(n for _, n, _ in hours(activity.read_hourly(spark, str(out)))) == 800
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 3, 100])
 def test_activity_later_than_the_bound_is_dropped(spark, tmp_path, files_per_batch):
     # The 9th is bounded by 10:00 on the 8th less six hours, the 10th by 12:30 on the 9th: an hour that ended at the bound is too late.
