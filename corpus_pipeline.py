@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import ngram_join, packing, quality, repeated_text
 from starmart.llm.encoders import tokenizer_file
+from starmart.llm.key_filter import among
 from starmart.llm.queries import GOOD
 from starmart.session import scratch_path
 
@@ -28,7 +29,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Keep the first document of each group that shares 80% of its five-word sequences."""
     dropped = (ngram_join.link_similar_documents(docs).where("component_id < doc_id")
                .select(F.col("doc_id").alias("_dropped")))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    # Most texts are surely kept and need not be sent to the keys of dropped ones.
+    keys = dropped.withColumnRenamed("_dropped", "doc")
+    return (among(docs, "doc_id", keys, "left_anti")
+            .unionByName(among(docs, "doc_id", keys).join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
